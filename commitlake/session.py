@@ -54,7 +54,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/commitlake/{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the shared checkpoint folder (survives executor loss)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "step") -> DataFrame:
+    """Write ``df`` as a table in the shared checkpoint folder and read it back.
+
+    Iterative jobs call this once per round.  The returned frame is a plain
+    Parquet scan, so neither the lineage nor the logical plan grows with the
+    number of rounds (a checkpointed Dataset still carries its original plan),
+    and a lost executor only costs the current round.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
