@@ -78,13 +78,17 @@ def read_export(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, source: str, name: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None,
+                file_glob: str | None = None) -> DataFrame:
     """Read one export as a stream of Parquet files arriving under ``source``.
 
-    ``source`` is a folder (or glob) that new export files land in.  Files are
-    taken oldest first, so rows arrive in file order.
+    ``source`` is a folder that new export files land in; ``file_glob``
+    restricts it to matching file names.  Files are taken oldest first, so
+    rows arrive in file order.
     """
     reader = spark.readStream.schema(SCHEMAS[name]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(source)
