@@ -1,0 +1,51 @@
+"""Near-duplicate search over sets with MinHash locality-sensitive hashing.
+
+Signatures are ``bands * rows`` minima of seeded 64-bit hashes, computed in
+one map-side aggregate per set (no explosion by hash function).  Sets sharing
+all ``rows`` minima of some band become candidates; a pair with Jaccard
+similarity s is a candidate with probability 1 - (1 - s**rows)**bands, which
+for the defaults (12 bands of 8) is above 0.998 at s = 0.9 and about 0.05 at
+s = 0.5.  Candidates whose sizes alone rule out the threshold are dropped in
+the join, and every remaining pair is verified exactly.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def minhash_signatures(members: DataFrame, set_col: str, item_col: str,
+                       n_hashes: int) -> DataFrame:
+    """(set_col, sig array<long>) from rows of (set_col, item_col)."""
+    mins = [F.min(F.xxhash64(F.lit(i), F.col(item_col))).alias(f"h{i}") for i in range(n_hashes)]
+    return (members.groupBy(set_col).agg(*mins)
+            .select(set_col, F.array(*[F.col(f"h{i}") for i in range(n_hashes)]).alias("sig")))
+
+
+def similar_pairs(sets: DataFrame, set_col: str, items_col: str, threshold: float = 0.9,
+                  bands: int = 12, rows: int = 8) -> DataFrame:
+    """Pairs (a < b) of sets with exact Jaccard similarity at least ``threshold``.
+
+    ``sets`` has one row per set: ``set_col`` and ``items_col`` (an array of
+    distinct items).  Output: ``a``, ``b``, ``similarity``.
+    """
+    sized = sets.select(set_col, items_col, F.size(items_col).alias("n"))
+    members = sized.select(set_col, F.explode(items_col).alias("item"))
+    sig = minhash_signatures(members, set_col, "item", bands * rows)
+    keyed = sig.select(set_col, F.posexplode(F.array(*[
+        F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)) for b in range(bands)]))
+        .alias("band", "key"))
+    keyed = keyed.join(sized.select(set_col, "n"), set_col)
+    a = keyed.select(F.col(set_col).alias("a"), "band", "key", F.col("n").alias("na"))
+    b = keyed.select(F.col(set_col).alias("b"), "band", "key", F.col("n").alias("nb"))
+    ratio_ok = (F.least("na", "nb") >= F.lit(threshold) * F.greatest("na", "nb"))
+    cand = (a.join(b, ["band", "key"]).where((F.col("a") < F.col("b")) & ratio_ok)
+            .select("a", "b").distinct())
+    ia = sized.select(F.col(set_col).alias("a"), F.col(items_col).alias("ia"), F.col("n").alias("na"))
+    ib = sized.select(F.col(set_col).alias("b"), F.col(items_col).alias("ib"), F.col("n").alias("nb"))
+    inter = F.size(F.array_intersect("ia", "ib"))
+    sim = inter / (F.col("na") + F.col("nb") - inter)
+    return (cand.join(ia, "a").join(ib, "b")
+            .select("a", "b", sim.cast("double").alias("similarity"))
+            .where(F.col("similarity") >= threshold))
