@@ -50,7 +50,7 @@ class CommitGraph:
 
     def __init__(self, commits: DataFrame):
         self.commits = cut_lineage(distinct_commits(commits).select(
-            "commit_hash", "repo_id", "parent_hashes", "committed_at"))
+            "commit_hash", "repo_id", "parent_hashes", "committed_at"), "commits")
 
     @cached_property
     def edges(self) -> DataFrame:
@@ -58,7 +58,7 @@ class CommitGraph:
         known = self.commits.select(F.col("commit_hash").alias("parent"))
         e = self.commits.select("commit_hash",
                                 F.posexplode("parent_hashes").alias("idx", "parent"))
-        return cut_lineage(e.join(known, "parent").dropDuplicates(["commit_hash", "idx"]))
+        return cut_lineage(e.join(known, "parent").dropDuplicates(["commit_hash", "idx"]), "edges")
 
     @cached_property
     def other_parent_edges(self) -> DataFrame:
@@ -69,8 +69,8 @@ class CommitGraph:
     @cached_property
     def levels(self) -> list[DataFrame]:
         """``levels[k]``: (c, j) where j is the 2**k-th first-parent ancestor of c."""
-        level = cut_lineage(self.edges.where(F.col("idx") == 0)
-                            .select(F.col("commit_hash").alias("c"), F.col("parent").alias("j")))
+        level = self.edges.where(F.col("idx") == 0).select(
+            F.col("commit_hash").alias("c"), F.col("parent").alias("j"))
         out = []
         while not level.isEmpty():
             out.append(level)
@@ -78,7 +78,7 @@ class CommitGraph:
                 break
             a, b = level.alias("a"), level.alias("b")
             level = cut_lineage(a.join(b, F.col("a.j") == F.col("b.c"))
-                                .select(F.col("a.c").alias("c"), F.col("b.j").alias("j")))
+                                .select(F.col("a.c").alias("c"), F.col("b.j").alias("j")), "level")
         return out
 
     @cached_property
@@ -90,7 +90,11 @@ class CommitGraph:
 
     @cached_property
     def depths(self) -> DataFrame:
-        """(commit_hash, depth): commits on the first-parent chain, itself included."""
+        """(commit_hash, depth): commits on the first-parent chain, itself included.
+
+        Binary lifting from the highest level down: each level is one join
+        used once, so the whole descent is a single plan with one write.
+        """
         state = self.commits.select(F.col("commit_hash").alias("c"), F.col("commit_hash").alias("x"),
                                     F.lit(1).cast("long").alias("depth"))
         for k in range(len(self.levels) - 1, -1, -1):
@@ -99,9 +103,25 @@ class CommitGraph:
                      .select("c", F.coalesce("j", "x").alias("x"),
                              (F.col("depth") + F.when(F.col("j").isNotNull(), F.lit(1 << k))
                               .otherwise(0)).alias("depth")))
-            state = cut_lineage(state)
-        return state.select(F.col("c").alias("commit_hash"), "depth").join(
-            self.cyclic, "commit_hash", "left_anti")
+        state = state.select(F.col("c").alias("commit_hash"), "depth")
+        return cut_lineage(state.join(self.cyclic, "commit_hash", "left_anti"), "depths")
+
+    def _split(self, seg: DataFrame, k: int, label: list[str], with_dist: bool) -> DataFrame:
+        """Halve every segment of 2**(k+1) commits: keep its start, add the 2**k-th ancestor.
+
+        One left join per level, each row exploding into itself and (when it
+        exists) its ancestor, so the previous level is read once.
+        """
+        lv = self.levels[k].select(F.col("c").alias("node"), "j")
+        fields = [F.col("node").alias("node")]
+        far = [F.col("j").alias("node")]
+        if with_dist:
+            fields.append(F.col("dist"))
+            far.append((F.col("dist") + F.lit(1 << k)).alias("dist"))
+        both = F.array(F.struct(*fields), F.when(F.col("j").isNotNull(), F.struct(*far)))
+        return (seg.join(lv, "node", "left")
+                .select(*label, F.explode(F.filter(both, lambda x: x.isNotNull())).alias("s"))
+                .select(*label, "s.*"))
 
     def first_parent_chains(self, starts: DataFrame, label: list[str]) -> DataFrame:
         """Every commit on the first-parent chain of each start, with its distance.
@@ -114,36 +134,34 @@ class CommitGraph:
         seg = starts.select(*label, "node").join(known, "node").withColumn(
             "dist", F.lit(0).cast("long"))
         for k in range(len(self.levels) - 1, -1, -1):
-            lv = self.levels[k].select(F.col("c").alias("node"), "j")
-            upper = (seg.join(lv, "node")
-                     .select(*label, F.col("j").alias("node"),
-                             (F.col("dist") + F.lit(1 << k)).alias("dist")))
-            seg = cut_lineage(seg.unionByName(upper))
-        return seg
+            seg = self._split(seg, k, label, with_dist=True)
+        return cut_lineage(seg, "chains")
 
     def reachable(self, starts: DataFrame, label: list[str]) -> DataFrame:
         """Distinct (label, node) for every commit reachable from each start.
 
         Follows all parents present in the export; the start is included when
-        it is present itself.
+        it is present itself.  Each round expands whole first-parent chains
+        (dropping segments whose start is already reached: its chain is in
+        too) and then steps once over the other parents of merges.
         """
         known = self.commits.select(F.col("commit_hash").alias("node"))
-        frontier = starts.select(*label, "node").join(known, "node").distinct()
+        frontier = cut_lineage(starts.select(*label, "node").join(known, "node").distinct(),
+                               "frontier")
         reached = None
         while not frontier.isEmpty():
             seg = frontier
             for k in range(len(self.levels) - 1, -1, -1):
-                lv = self.levels[k].select(F.col("c").alias("node"), "j")
-                upper = seg.join(lv, "node").select(*label, F.col("j").alias("node"))
-                seg = seg.unionByName(upper).distinct()
+                seg = self._split(seg, k, label, with_dist=False).distinct()
                 if reached is not None:
                     seg = seg.join(reached, [*label, "node"], "left_anti")
-                seg = cut_lineage(seg)
-            reached = seg if reached is None else cut_lineage(reached.unionByName(seg))
+            seg = cut_lineage(seg, "reached")
+            reached = seg if reached is None else cut_lineage(reached.unionByName(seg), "reached")
             merged_in = (seg.join(self.other_parent_edges.withColumnRenamed("commit_hash", "node"),
                                   "node")
                          .select(*label, F.col("parent").alias("node")).distinct())
-            frontier = cut_lineage(merged_in.join(reached, [*label, "node"], "left_anti"))
+            frontier = cut_lineage(merged_in.join(reached, [*label, "node"], "left_anti"),
+                                   "frontier")
         if reached is None:
             return starts.select(*label, "node").limit(0)
         return reached
@@ -159,7 +177,7 @@ class CommitGraph:
         any generation still rises.
         """
         depth = self.depths
-        gen = cut_lineage(depth.select("commit_hash", F.col("depth").alias("gen")))
+        gen = depth.select("commit_hash", F.col("depth").alias("gen"))
         for _ in range(MAX_GENERATION_ROUNDS):
             other = (self.other_parent_edges
                      .join(gen.withColumnRenamed("commit_hash", "parent"), "parent")
@@ -167,19 +185,19 @@ class CommitGraph:
             val = (depth.join(other, "commit_hash", "left")
                    .select(F.col("commit_hash").alias("c"), "depth",
                            (F.coalesce("bump", F.lit(1)) - F.col("depth")).alias("m")))
-            val = cut_lineage(val)
+            val = cut_lineage(val, "generation")
             for k in range(len(self.levels)):
                 ahead = (self.levels[k].join(val.select(F.col("c").alias("j"),
                                                         F.col("m").alias("mj")), "j")
                          .select("c", "mj"))
                 val = cut_lineage(val.join(ahead, "c", "left")
                                   .select("c", "depth", F.greatest("m", F.coalesce("mj", "m"))
-                                          .alias("m")))
+                                          .alias("m")), "generation")
             new_gen = val.select(F.col("c").alias("commit_hash"),
                                  (F.col("depth") + F.col("m")).alias("gen"))
             changed = (new_gen.join(gen.withColumnRenamed("gen", "old"), "commit_hash")
                        .where(F.col("gen") != F.col("old")))
-            gen = cut_lineage(new_gen)
+            gen = cut_lineage(new_gen, "generation")
             if changed.isEmpty():
                 return gen
         still = changed.select("commit_hash")
