@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitlake.operators.dedup import distinct_commits
@@ -123,6 +123,78 @@ class CommitGraph:
                 .select(*label, F.explode(F.filter(both, lambda x: x.isNotNull())).alias("s"))
                 .select(*label, "s.*"))
 
+    def ancestor_at(self, df: DataFrame, node: str, steps: str, out: str) -> DataFrame:
+        """Add ``out``: the ancestor ``steps`` first-parent hops above ``node``.
+
+        Binary lifting: one left join per jump level, each used once, so this
+        is a single plan of log2(longest chain) joins.  Null when the chain is
+        shorter than ``steps`` or ``steps`` is negative.
+        """
+        cols = df.columns
+        cur = df.withColumn("_x", F.when(F.col(steps) >= 0, F.col(node)))
+        for k, lv in enumerate(self.levels):
+            hop = lv.select(F.col("c").alias("_x"), F.col("j").alias("_j"))
+            take = F.shiftright(F.col(steps), k).bitwiseAND(F.lit(1)) == 1
+            cur = (cur.join(hop, "_x", "left")
+                   .withColumn("_x", F.when(take, F.col("_j")).otherwise(F.col("_x")))
+                   .drop("_j"))
+        too_far = F.shiftright(F.col(steps), len(self.levels)) > 0
+        return cur.select(*cols, F.when(too_far, None).otherwise(F.col("_x")).alias(out))
+
+    def nearest_writer(self, queries: DataFrame, writes: DataFrame,
+                       per_round: int = 8) -> DataFrame:
+        """For each query, the nearest first-parent ancestor-or-self that wrote a path.
+
+        ``queries``: qid, repo_id, start (commit), path.  ``writes``: repo_id,
+        path, node (commits that wrote that path).  Returns qid, writer.
+
+        Each path's write depths get a dense index; one as-of window finds,
+        per query, the deepest write not deeper than its start.  Each round
+        then checks ``per_round`` candidate depths at once: the start's
+        ancestor at that depth (binary lifting) must be a writer of the path.
+        Queries not yet resolved step ``per_round`` indexes further back, so
+        every candidate is eventually checked and the answer is exact.
+        """
+        depth = self.depths
+        w = writes.select("repo_id", "path", "node").distinct()
+        wd = (w.join(depth.withColumnRenamed("commit_hash", "node"), "node")
+              .select("repo_id", "path", "depth").distinct()
+              .withColumn("idx", F.dense_rank().over(
+                  Window.partitionBy("repo_id", "path").orderBy("depth"))))
+        wd = cut_lineage(wd, "write-depths")
+        q = (queries.join(depth.select(F.col("commit_hash").alias("start"),
+                                       F.col("depth").alias("d0")), "start"))
+        both = (wd.select("repo_id", "path", "depth", "idx", F.lit(None).cast("string").alias("qid"),
+                          F.lit(None).cast("string").alias("start"))
+                .unionByName(q.select("repo_id", "path", F.col("d0").alias("depth"),
+                                      F.lit(None).cast("int").alias("idx"), "qid", "start")))
+        asof = Window.partitionBy("repo_id", "path").orderBy(
+            "depth", F.col("qid").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+        pending = cut_lineage(
+            both.withColumn("top", F.last("idx", ignorenulls=True).over(asof))
+            .where(F.col("qid").isNotNull() & F.col("top").isNotNull())
+            .select("qid", "repo_id", "path", "start", F.col("depth").alias("d0"), "top"),
+            "writer-search")
+        found = None
+        while not pending.isEmpty():
+            cand = (pending.withColumn("idx", F.explode(F.sequence(
+                F.greatest(F.col("top") - per_round + 1, F.lit(1)), F.col("top"))))
+                .join(wd, ["repo_id", "path", "idx"])
+                .withColumn("steps", F.col("d0") - F.col("depth")))
+            cand = self.ancestor_at(cand, "start", "steps", "writer")
+            hits = (cand.join(w.withColumnRenamed("node", "writer"), ["repo_id", "path", "writer"])
+                    .groupBy("qid").agg(F.max(F.struct("depth", "writer")).alias("best"))
+                    .select("qid", F.col("best.writer").alias("writer")))
+            hits = cut_lineage(hits, "writers")
+            found = hits if found is None else found.unionByName(hits)
+            pending = cut_lineage(
+                pending.join(hits, "qid", "left_anti")
+                .withColumn("top", F.col("top") - per_round).where(F.col("top") >= 1),
+                "writer-search")
+        if found is None:
+            return queries.select("qid", F.col("start").alias("writer")).limit(0)
+        return found
+
     def first_parent_chains(self, starts: DataFrame, label: list[str]) -> DataFrame:
         """Every commit on the first-parent chain of each start, with its distance.
 
