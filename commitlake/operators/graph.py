@@ -150,10 +150,11 @@ class CommitGraph:
 
         Each path's write depths get a dense index; one as-of window finds,
         per query, the deepest write not deeper than its start.  Each round
-        then checks ``per_round`` candidate depths at once: the start's
-        ancestor at that depth (binary lifting) must be a writer of the path.
-        Queries not yet resolved step ``per_round`` indexes further back, so
-        every candidate is eventually checked and the answer is exact.
+        then checks a window of candidate depths at once (``per_round`` at
+        first, doubling every round): the start's ancestor at that depth
+        (binary lifting) must be a writer of the path.  Unresolved queries move
+        their window further back, so every candidate is eventually checked
+        and the answer is exact, in about log2(candidates skipped) rounds.
         """
         depth = self.depths
         w = writes.select("repo_id", "path", "node").distinct()
@@ -176,9 +177,10 @@ class CommitGraph:
             .select("qid", "repo_id", "path", "start", F.col("depth").alias("d0"), "top"),
             "writer-search")
         found = None
+        width = per_round
         while not pending.isEmpty():
             cand = (pending.withColumn("idx", F.explode(F.sequence(
-                F.greatest(F.col("top") - per_round + 1, F.lit(1)), F.col("top"))))
+                F.greatest(F.col("top") - width + 1, F.lit(1)), F.col("top"))))
                 .join(wd, ["repo_id", "path", "idx"])
                 .withColumn("steps", F.col("d0") - F.col("depth")))
             cand = self.ancestor_at(cand, "start", "steps", "writer")
@@ -189,8 +191,9 @@ class CommitGraph:
             found = hits if found is None else found.unionByName(hits)
             pending = cut_lineage(
                 pending.join(hits, "qid", "left_anti")
-                .withColumn("top", F.col("top") - per_round).where(F.col("top") >= 1),
+                .withColumn("top", F.col("top") - width).where(F.col("top") >= 1),
                 "writer-search")
+            width *= 2
         if found is None:
             return queries.select("qid", F.col("start").alias("writer")).limit(0)
         return found
