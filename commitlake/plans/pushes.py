@@ -157,18 +157,32 @@ SELECT repo_id, label, major, minor, patch, commit_hash FROM (
 def stale_base_pushes(pushes: DataFrame) -> DataFrame:
     """Pushes whose stated old value is not what the previous push left.
 
-    Pushes are first grouped per (ref, pushed_at) instant, which is small, and
-    then each instant is compared with the one before it on the same ref.
+    Pushes are grouped per (ref, pushed_at) instant.  The previous instant of
+    a ref is found in two levels so that a ref with a huge push history is
+    never ordered in one task: within a UTC day by a window partitioned by
+    (ref, day), and for the first instant of a day from the last instant of
+    the ref's previous active day, taken from a table with one row per
+    (ref, day) -- bounded by the time span, not by the number of pushes.
     """
+    day = F.floor(F.unix_micros("pushed_at") / F.lit(86_400_000_000)).alias("day")
     instants = (distinct_pushes(pushes).groupBy(*REF_KEY, "pushed_at").agg(
         F.collect_set("old_hash").alias("olds"),
         F.collect_set("new_hash").alias("news"),
-        F.max("new_hash").alias("max_new")))
-    w = Window.partitionBy(*REF_KEY).orderBy("pushed_at")
-    with_prev = (instants
-                 .withColumn("prev_news", F.lag("news").over(w))
-                 .withColumn("previous_new_hash", F.lag("max_new").over(w))
-                 .where(F.col("prev_news").isNotNull()))
+        F.max("new_hash").alias("max_new"))
+        .withColumn("day", day))
+    in_day = Window.partitionBy(*REF_KEY, "day").orderBy("pushed_at")
+    local = (instants
+             .withColumn("prev", F.lag(F.struct("news", "max_new")).over(in_day)))
+    tails = (instants.groupBy(*REF_KEY, "day")
+             .agg(F.max(F.struct("pushed_at", "news", "max_new")).alias("last")))
+    by_day = Window.partitionBy(*REF_KEY).orderBy("day")
+    carried = tails.select(*REF_KEY, "day", F.lag("last").over(by_day).alias("before"))
+    with_prev = (local.join(carried, [*REF_KEY, "day"])
+                 .withColumn("prev_news", F.coalesce(F.col("prev.news"), F.col("before.news")))
+                 .withColumn("previous_new_hash",
+                             F.when(F.col("prev").isNotNull(), F.col("prev.max_new"))
+                             .otherwise(F.col("before.max_new")))
+                 .where(F.col("prev").isNotNull() | F.col("before").isNotNull()))
     return (with_prev.select(*REF_KEY, "pushed_at", F.explode("olds").alias("old_hash"),
                              "prev_news", "previous_new_hash")
             .where(~F.array_contains("prev_news", F.col("old_hash")))

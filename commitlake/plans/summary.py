@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake.operators.dedup import LINE_KEY, distinct_commits
-from commitlake.plans.pushes import normalized_tags
+from commitlake.functions.tags import BRANCH_PREFIX, is_branch
+from commitlake.plans.pushes import current_refs, last_pushes, normalized_tags
 from commitlake.sources import read_export
 
 
@@ -73,3 +74,48 @@ def repo_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
          for n in ("repos", "commits", "file_changes", "file_lines", "ref_updates")}
     return repo_summary(t["repos"], t["commits"], t["file_changes"], t["file_lines"],
                         t["ref_updates"])
+
+
+def default_branch_status(repos: DataFrame, pushes: DataFrame) -> DataFrame:
+    """Whether each repository's declared default branch exists after the last pushes.
+
+    One row per repository: its default branch (null if none declared),
+    whether ``refs/heads/<default>`` currently points somewhere, its head
+    and last push time, and how many branches exist now.  A declared default
+    that was never pushed or was deleted shows ``branch_exists = false``.
+    """
+    last = last_pushes(pushes).where(is_branch(F.col("ref_name")))
+    live = current_refs(pushes).where(is_branch(F.col("ref_name")))
+    n_live = live.groupBy("repo_id").agg(F.count(F.lit(1)).alias("n_branches"))
+    default = repos.select("repo_id", "default_branch",
+                           F.concat(F.lit(BRANCH_PREFIX), "default_branch").alias("ref_name"))
+    state = last.select("repo_id", "ref_name", F.col("new_hash").alias("head_hash"),
+                        F.col("pushed_at").alias("last_push_at"))
+    return (default.join(state, ["repo_id", "ref_name"], "left").join(n_live, "repo_id", "left")
+            .select("repo_id", "default_branch",
+                    F.coalesce(F.col("head_hash").isNotNull(), F.lit(False)).alias("branch_exists"),
+                    "head_hash", "last_push_at",
+                    F.coalesce("n_branches", F.lit(0)).cast("long").alias("n_branches")))
+
+
+DEFAULT_BRANCH_STATUS_SQL = """
+WITH lp AS (SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY repo_id, ref_name
+        ORDER BY pushed_at DESC, new_hash DESC NULLS LAST, pusher DESC,
+                 old_hash DESC NULLS LAST) AS rn
+    FROM (SELECT DISTINCT * FROM ref_updates WHERE starts_with(ref_name, 'refs/heads/')))
+  WHERE rn = 1),
+nb AS (SELECT repo_id, count(*) AS n_branches FROM lp WHERE new_hash IS NOT NULL GROUP BY repo_id)
+SELECT r.repo_id, r.default_branch, coalesce(lp.new_hash IS NOT NULL, false) AS branch_exists,
+       lp.new_hash AS head_hash, lp.pushed_at AS last_push_at,
+       CAST(coalesce(nb.n_branches, 0) AS BIGINT) AS n_branches
+FROM repos r
+LEFT JOIN lp ON lp.repo_id = r.repo_id AND lp.ref_name = 'refs/heads/' || r.default_branch
+LEFT JOIN nb ON nb.repo_id = r.repo_id
+"""
+
+
+def default_branch_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read repos and ref_updates under ``data_dir`` and check each default branch."""
+    return default_branch_status(read_export(spark, data_dir, "repos"),
+                                 read_export(spark, data_dir, "ref_updates"))

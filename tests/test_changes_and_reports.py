@@ -14,6 +14,7 @@ CASES = [
     ("co_changed_paths", CH.co_changed_paths_job, CH.CO_CHANGED_PATHS_SQL),
     ("export_integrity_report", I.export_integrity_report_job, I.EXPORT_INTEGRITY_REPORT_SQL),
     ("repo_summary", S.repo_summary_job, S.REPO_SUMMARY_SQL),
+    ("default_branch_status", S.default_branch_status_job, S.DEFAULT_BRANCH_STATUS_SQL),
 ]
 
 
