@@ -10,8 +10,11 @@ spreads evenly across partitions, and chains are covered by pointer jumping:
 * ``levels[k]`` maps each commit to its 2**k-th first-parent ancestor.  Level
   k+1 is level k joined with itself, so the table is built in about
   log2(longest chain) joins.
-* A first-parent chain from a start commit is enumerated by splitting the
-  segment "start and its next 2**L - 1 ancestors" in halves L times.
+* The ancestor n hops up a first-parent chain is found by binary lifting,
+  one join per level; the nearest ancestor that wrote a path is searched
+  over that path's write depths with it, never by listing chains.
+* A chain's segment "start and its next 2**L - 1 ancestors" is enumerated
+  by splitting it in halves L times (used for reachability).
 * Reachability through all parents alternates full first-parent chains with
   one hop over the other parents of merges.  The number of outer rounds is
   the merge nesting depth, not the chain length, and starts that were
@@ -198,20 +201,6 @@ class CommitGraph:
             return queries.select("qid", F.col("start").alias("writer")).limit(0)
         return found
 
-    def first_parent_chains(self, starts: DataFrame, label: list[str]) -> DataFrame:
-        """Every commit on the first-parent chain of each start, with its distance.
-
-        ``starts`` has the ``label`` columns and ``node`` (a commit hash).  The
-        result has ``label``, ``node`` and ``dist`` (0 for the start itself).
-        Starts absent from the export give no rows.
-        """
-        known = self.commits.select(F.col("commit_hash").alias("node"))
-        seg = starts.select(*label, "node").join(known, "node").withColumn(
-            "dist", F.lit(0).cast("long"))
-        for k in range(len(self.levels) - 1, -1, -1):
-            seg = self._split(seg, k, label, with_dist=True)
-        return cut_lineage(seg, "chains")
-
     def reachable(self, starts: DataFrame, label: list[str]) -> DataFrame:
         """Distinct (label, node) for every commit reachable from each start.
 
