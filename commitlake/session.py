@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job of this library expects; a cluster launcher may set them too.
@@ -20,10 +21,18 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "commitlake",
+def build_session(master: str | None = None, app_name: str = "commitlake",
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings; ``extra`` overrides them."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """A session with the recommended settings; ``extra`` overrides them.
+
+    Without ``master`` the one given by ``spark-submit`` is used, or local
+    mode when there is none.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    elif not SparkConf().contains("spark.master"):
+        builder = builder.master("local[*]")
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
