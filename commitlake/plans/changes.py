@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.operators.dedup import distinct_changes, distinct_commits
-from commitlake.sources import read_export
+from commitlake.plans.jobs import job_of
 
 
 def changes_with_commit(changes: DataFrame, commits: DataFrame) -> DataFrame:
@@ -68,13 +68,5 @@ GROUP BY a.repo_id, a.path, b.path HAVING count(*) >= 2
 """
 
 
-def _job(fn, *tables):
-    def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(*[read_export(spark, data_dir, t) for t in tables])
-    run.__name__ = f"{fn.__name__}_job"
-    run.__doc__ = f"Read {', '.join(tables)} under ``data_dir`` and run ``{fn.__name__}``."
-    return run
-
-
-file_churn_job = _job(file_churn, "file_changes", "commits")
-co_changed_paths_job = _job(co_changed_paths, "file_changes", "commits")
+file_churn_job = job_of(file_churn, "file_changes", "commits")
+co_changed_paths_job = job_of(co_changed_paths, "file_changes", "commits")

@@ -10,14 +10,14 @@ never a large group to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.functions.identity import author_identity
 from commitlake.functions.text import labels_with_positions
 from commitlake.functions.timecols import utc_date, utc_month, whole_seconds_between
 from commitlake.operators.dedup import distinct_commits
-from commitlake.sources import read_export
+from commitlake.plans.jobs import job_of
 
 
 def repo_commit_shape(repos: DataFrame, commits: DataFrame) -> DataFrame:
@@ -201,19 +201,11 @@ def distinct_authors_approx(commits: DataFrame, rsd: float = 0.01) -> DataFrame:
             .select("repo_id", F.col("n_authors").cast("long")))
 
 
-def _job(fn, *tables):
-    def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(*[read_export(spark, data_dir, t) for t in tables])
-    run.__name__ = f"{fn.__name__}_job"
-    run.__doc__ = f"Read {', '.join(tables)} under ``data_dir`` and run ``{fn.__name__}``."
-    return run
-
-
-repo_commit_shape_job = _job(repo_commit_shape, "repos", "commits")
-clock_skew_commits_job = _job(clock_skew_commits, "commits")
-rebased_commits_job = _job(rebased_commits, "commits")
-author_identities_job = _job(author_identities, "commits")
-author_local_daily_activity_job = _job(author_local_daily_activity, "commits")
-repo_monthly_commits_job = _job(repo_monthly_commits, "commits")
-version_labels_in_messages_job = _job(version_labels_in_messages, "commits")
-distinct_authors_approx_job = _job(distinct_authors_approx, "commits")
+repo_commit_shape_job = job_of(repo_commit_shape, "repos", "commits")
+clock_skew_commits_job = job_of(clock_skew_commits, "commits")
+rebased_commits_job = job_of(rebased_commits, "commits")
+author_identities_job = job_of(author_identities, "commits")
+author_local_daily_activity_job = job_of(author_local_daily_activity, "commits")
+repo_monthly_commits_job = job_of(repo_monthly_commits, "commits")
+version_labels_in_messages_job = job_of(version_labels_in_messages, "commits")
+distinct_authors_approx_job = job_of(distinct_authors_approx, "commits")

@@ -10,7 +10,7 @@ map-side, so a ref with millions of pushes costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitlake.functions.tags import (BRANCH_PREFIX, TAG_PREFIX, is_branch, is_tag,
@@ -18,7 +18,7 @@ from commitlake.functions.tags import (BRANCH_PREFIX, TAG_PREFIX, is_branch, is_
                                        version_part)
 from commitlake.functions.timecols import seconds_between
 from commitlake.operators.dedup import distinct_commits, distinct_pushes
-from commitlake.sources import read_export
+from commitlake.plans.jobs import job_of
 
 REF_KEY = ["repo_id", "ref_name"]
 
@@ -228,17 +228,9 @@ def push_latency_quantiles(pushes: DataFrame, commits: DataFrame,
                     F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
 
 
-def _job(fn, *tables):
-    def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(*[read_export(spark, data_dir, t) for t in tables])
-    run.__name__ = f"{fn.__name__}_job"
-    run.__doc__ = f"Read {', '.join(tables)} under ``data_dir`` and run ``{fn.__name__}``."
-    return run
-
-
-current_refs_job = _job(current_refs, "ref_updates")
-branch_lifetimes_job = _job(branch_lifetimes, "ref_updates")
-normalized_tags_job = _job(normalized_tags, "ref_updates")
-latest_release_job = _job(latest_release, "ref_updates")
-stale_base_pushes_job = _job(stale_base_pushes, "ref_updates")
-push_latency_quantiles_job = _job(push_latency_quantiles, "ref_updates", "commits")
+current_refs_job = job_of(current_refs, "ref_updates")
+branch_lifetimes_job = job_of(branch_lifetimes, "ref_updates")
+normalized_tags_job = job_of(normalized_tags, "ref_updates")
+latest_release_job = job_of(latest_release, "ref_updates")
+stale_base_pushes_job = job_of(stale_base_pushes, "ref_updates")
+push_latency_quantiles_job = job_of(push_latency_quantiles, "ref_updates", "commits")
