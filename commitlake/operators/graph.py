@@ -230,6 +230,28 @@ class CommitGraph:
             return starts.select(*label, "node").limit(0)
         return reached
 
+    def _running_max_step(self, val: DataFrame, k: int) -> DataFrame:
+        """Widen each commit's running maximum from 2**k to 2**(k+2) chain commits.
+
+        ``val`` (c, depth, m) holds the maximum over a commit and its next
+        2**k - 1 first-parent ancestors.  The wider window is the union of the
+        windows starting at c and at its ancestors 1, 2 and 3 times 2**k up,
+        so two levels are covered by one plan that reads ``val`` (a written
+        table) four times.  With a single level left, only two windows join.
+        """
+        lk = self.levels[k]
+        look = val.select("c", "m")
+        out = val.join(lk.select("c", F.col("j").alias("a1")), "c", "left")
+        parts = [("a1", "m1")]
+        if k + 1 < len(self.levels):
+            out = (out.join(self.levels[k + 1].select("c", F.col("j").alias("a2")), "c", "left")
+                   .join(lk.select(F.col("c").alias("a2"), F.col("j").alias("a3")), "a2", "left"))
+            parts += [("a2", "m2"), ("a3", "m3")]
+        for node, m in parts:
+            out = out.join(look.select(F.col("c").alias(node), F.col("m").alias(m)), node, "left")
+        best = F.greatest("m", *[F.coalesce(m, "m") for _, m in parts])
+        return out.select("c", "depth", best.alias("m"))
+
     @cached_property
     def generations(self) -> DataFrame:
         """(commit_hash, generation): 1 + greatest generation of present parents.
@@ -250,13 +272,8 @@ class CommitGraph:
                    .select(F.col("commit_hash").alias("c"), "depth",
                            (F.coalesce("bump", F.lit(1)) - F.col("depth")).alias("m")))
             val = cut_lineage(val, "generation")
-            for k in range(len(self.levels)):
-                ahead = (self.levels[k].join(val.select(F.col("c").alias("j"),
-                                                        F.col("m").alias("mj")), "j")
-                         .select("c", "mj"))
-                val = cut_lineage(val.join(ahead, "c", "left")
-                                  .select("c", "depth", F.greatest("m", F.coalesce("mj", "m"))
-                                          .alias("m")), "generation")
+            for k in range(0, len(self.levels), 2):
+                val = cut_lineage(self._running_max_step(val, k), "generation")
             new_gen = val.select(F.col("c").alias("commit_hash"),
                                  (F.col("depth") + F.col("m")).alias("gen"))
             changed = (new_gen.join(gen.withColumnRenamed("gen", "old"), "commit_hash")
