@@ -28,7 +28,7 @@ round, so lineage stays short and a lost executor costs at most one round.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -207,28 +207,30 @@ class CommitGraph:
         Follows all parents present in the export; the start is included when
         it is present itself.  Each round expands whole first-parent chains
         (dropping segments whose start is already reached: its chain is in
-        too) and then steps once over the other parents of merges.
+        too) and then steps once over the other parents of merges.  Each
+        round's new commits are written once; the reached set is the union of
+        those tables, and the next frontier is derived from them lazily.
         """
         known = self.commits.select(F.col("commit_hash").alias("node"))
-        frontier = cut_lineage(starts.select(*label, "node").join(known, "node").distinct(),
-                               "frontier")
-        reached = None
+        frontier = starts.select(*label, "node").join(known, "node").distinct()
+        rounds: list[DataFrame] = []
         while not frontier.isEmpty():
+            reached = reduce(DataFrame.unionByName, rounds) if rounds else None
             seg = frontier
             for k in range(len(self.levels) - 1, -1, -1):
                 seg = self._split(seg, k, label, with_dist=False).distinct()
                 if reached is not None:
                     seg = seg.join(reached, [*label, "node"], "left_anti")
             seg = cut_lineage(seg, "reached")
-            reached = seg if reached is None else cut_lineage(reached.unionByName(seg), "reached")
+            rounds.append(seg)
+            reached = reduce(DataFrame.unionByName, rounds)
             merged_in = (seg.join(self.other_parent_edges.withColumnRenamed("commit_hash", "node"),
                                   "node")
                          .select(*label, F.col("parent").alias("node")).distinct())
-            frontier = cut_lineage(merged_in.join(reached, [*label, "node"], "left_anti"),
-                                   "frontier")
-        if reached is None:
+            frontier = merged_in.join(reached, [*label, "node"], "left_anti")
+        if not rounds:
             return starts.select(*label, "node").limit(0)
-        return reached
+        return reduce(DataFrame.unionByName, rounds)
 
     def _running_max_step(self, val: DataFrame, k: int) -> DataFrame:
         """Widen each commit's running maximum from 2**k to 2**(k+2) chain commits.
