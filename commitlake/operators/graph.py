@@ -145,39 +145,58 @@ class CommitGraph:
         return cur.select(*cols, F.when(too_far, None).otherwise(F.col("_x")).alias(out))
 
     def nearest_writer(self, queries: DataFrame, writes: DataFrame,
-                       per_round: int = 8) -> DataFrame:
+                       per_round: int = 8, depth_bucket: int = 4096) -> DataFrame:
         """For each query, the nearest first-parent ancestor-or-self that wrote a path.
 
         ``queries``: qid, repo_id, start (commit), path.  ``writes``: repo_id,
         path, node (commits that wrote that path).  Returns qid, writer.
 
-        Each path's write depths get a dense index; one as-of window finds,
-        per query, the deepest write not deeper than its start.  Each round
-        then checks a window of candidate depths at once (``per_round`` at
+        Each path's distinct write depths get a dense index, and each query
+        the index of the deepest write not deeper than its start.  Both are
+        ordered within depth buckets of ``depth_bucket`` (so a path written
+        at every depth is never ordered in one task), plus an offset per
+        bucket from a table with one row per (repo_id, path, bucket).  Each
+        round then checks a window of candidate depths (``per_round`` at
         first, doubling every round): the start's ancestor at that depth
-        (binary lifting) must be a writer of the path.  Unresolved queries move
-        their window further back, so every candidate is eventually checked
-        and the answer is exact, in about log2(candidates skipped) rounds.
+        (binary lifting) must be a writer of the path.  Unresolved queries
+        move their window further back, so every candidate is eventually
+        checked and the answer is exact, in about log2(candidates skipped)
+        rounds.
         """
         depth = self.depths
-        w = writes.select("repo_id", "path", "node").distinct()
-        wd = (w.join(depth.withColumnRenamed("commit_hash", "node"), "node")
-              .select("repo_id", "path", "depth").distinct()
-              .withColumn("idx", F.dense_rank().over(
-                  Window.partitionBy("repo_id", "path").orderBy("depth"))))
-        wd = cut_lineage(wd, "write-depths")
+        key = ["repo_id", "path"]
+        bucket = F.floor(F.col("depth") / F.lit(depth_bucket)).alias("bucket")
+        w = writes.select(*key, "node").distinct()
+        wdepth = (w.join(depth.withColumnRenamed("commit_hash", "node"), "node")
+                  .select(*key, "depth").distinct().withColumn("bucket", bucket))
         q = (queries.join(depth.select(F.col("commit_hash").alias("start"),
-                                       F.col("depth").alias("d0")), "start"))
-        both = (wd.select("repo_id", "path", "depth", "idx", F.lit(None).cast("string").alias("qid"),
-                          F.lit(None).cast("string").alias("start"))
-                .unionByName(q.select("repo_id", "path", F.col("d0").alias("depth"),
-                                      F.lit(None).cast("int").alias("idx"), "qid", "start")))
-        asof = Window.partitionBy("repo_id", "path").orderBy(
+                                       F.col("depth").alias("depth")), "start")
+             .withColumn("bucket", bucket))
+        per_bucket = (wdepth.groupBy(*key, "bucket").agg(F.count(F.lit(1)).alias("n"))
+                      .unionByName(q.select(*key, "bucket", F.lit(0).cast("long").alias("n")))
+                      .groupBy(*key, "bucket").agg(F.sum("n").alias("n")))
+        offsets = per_bucket.select(*key, "bucket", (F.sum("n").over(
+            Window.partitionBy(*key).orderBy("bucket")) - F.col("n")).alias("offset"))
+        wd = cut_lineage(
+            wdepth.withColumn("local", F.row_number().over(
+                Window.partitionBy(*key, "bucket").orderBy("depth")))
+            .join(offsets, [*key, "bucket"])
+            .select(*key, "depth", (F.col("offset") + F.col("local")).alias("idx")),
+            "write-depths")
+        both = (wd.withColumn("bucket", bucket)
+                .select(*key, "bucket", "depth", "idx", F.lit(None).cast("string").alias("qid"),
+                        F.lit(None).cast("string").alias("start"))
+                .unionByName(q.select(*key, "bucket", "depth", F.lit(None).cast("long").alias("idx"),
+                                      "qid", "start")))
+        asof = Window.partitionBy(*key, "bucket").orderBy(
             "depth", F.col("qid").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+        located = (both.withColumn("in_bucket", F.last("idx", ignorenulls=True).over(asof))
+                   .where(F.col("qid").isNotNull())
+                   .join(offsets, [*key, "bucket"]))
         pending = cut_lineage(
-            both.withColumn("top", F.last("idx", ignorenulls=True).over(asof))
-            .where(F.col("qid").isNotNull() & F.col("top").isNotNull())
-            .select("qid", "repo_id", "path", "start", F.col("depth").alias("d0"), "top"),
+            located.withColumn("top", F.coalesce("in_bucket", "offset"))
+            .where(F.col("top") >= 1)
+            .select("qid", *key, "start", F.col("depth").alias("d0"), "top"),
             "writer-search")
         found = None
         width = per_round
