@@ -28,3 +28,12 @@ def test_matches_sql_on_dirty_copy(spark, name, job, sql):
     import os
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same_rows(job(spark, odd), sql, odd)
+
+
+@pytest.mark.parametrize("threshold", [1, 2, 3, 5])
+def test_co_changed_paths_with_large_commits(spark, medium_dir, threshold):
+    from commitlake.sources import read_export
+    df = CH.co_changed_paths(read_export(spark, medium_dir, "file_changes"),
+                             read_export(spark, medium_dir, "commits"),
+                             big_commit_paths=threshold)
+    assert_same_rows(df, CH.CO_CHANGED_PATHS_SQL, medium_dir)
