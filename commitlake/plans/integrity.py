@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlake.operators.dedup import (CHANGE_KEY, LINE_KEY, VERSION_KEY, distinct_changes,
-                                        distinct_commits, distinct_pushes)
+from commitlake.operators.dedup import (CHANGE_KEY, COMMIT_KEY, LINE_KEY, VERSION_KEY,
+                                        distinct_changes, distinct_commits, distinct_pushes)
 from commitlake.sources import read_export
 
 
@@ -22,11 +22,11 @@ def _count(name: str, df: DataFrame) -> DataFrame:
         F.lit(name).alias("check"), "n_rows")
 
 
-def _repeated(name: str, df: DataFrame, distinct: DataFrame) -> DataFrame:
-    total = df.agg(F.count(F.lit(1)).alias("total"))
-    unique = distinct.agg(F.count(F.lit(1)).alias("unique"))
-    return total.crossJoin(unique).select(
-        F.lit(name).alias("check"), (F.col("total") - F.col("unique")).alias("n_rows"))
+def _repeated(name: str, df: DataFrame, key: list[str]) -> DataFrame:
+    """Input rows minus distinct rows: the extra copies summed over each key."""
+    extra = df.groupBy(*key).agg((F.count(F.lit(1)) - 1).alias("extra"))
+    return extra.agg(F.coalesce(F.sum("extra"), F.lit(0)).cast("long").alias("n_rows")).select(
+        F.lit(name).alias("check"), "n_rows")
 
 
 def export_integrity_report(repos: DataFrame, commits: DataFrame, changes: DataFrame,
@@ -43,10 +43,10 @@ def export_integrity_report(repos: DataFrame, commits: DataFrame, changes: DataF
     parent_times = dc.select(F.col("commit_hash").alias("parent_hash"),
                              F.col("committed_at").alias("parent_at"))
     checks = [
-        _repeated("commits_repeated", commits, dc),
-        _repeated("changes_repeated", changes, dch),
-        _repeated("lines_repeated", lines, lines.dropDuplicates(LINE_KEY)),
-        _repeated("pushes_repeated", pushes, dp),
+        _repeated("commits_repeated", commits, COMMIT_KEY),
+        _repeated("changes_repeated", changes, CHANGE_KEY),
+        _repeated("lines_repeated", lines, LINE_KEY),
+        _repeated("pushes_repeated", pushes, pushes.columns),
         _count("commits_unknown_repo",
                dc.join(repos.select("repo_id"), "repo_id", "left_anti")),
         _count("parents_missing",
