@@ -28,13 +28,13 @@ round, so lineage stays short and a lost executor costs at most one round.
 
 from __future__ import annotations
 
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitlake.operators.dedup import distinct_commits
-from commitlake.session import cut_lineage
+from commitlake.session import bucketed_table, cut_lineage
 
 # Safety bound on jump levels: 2**MAX_LEVELS exceeds any real chain, so a level
 # still non-empty at this point can only come from a cycle of first parents.
@@ -126,6 +126,18 @@ class CommitGraph:
                 .select(*label, F.explode(F.filter(both, lambda x: x.isNotNull())).alias("s"))
                 .select(*label, "s.*"))
 
+    @cached_property
+    def roots(self) -> DataFrame:
+        """(commit_hash, root): the first commit of each commit's first-parent chain.
+
+        Every commit on one chain shares its root, so (root, path) is a key
+        under which a commit and all its first-parent ancestors meet, even
+        when dirty exports give them different repository ids.
+        """
+        found = self.ancestor_at(self.depths.withColumn("steps", F.col("depth") - 1),
+                                 "commit_hash", "steps", "root")
+        return cut_lineage(found.select("commit_hash", "root"), "roots")
+
     def ancestor_at(self, df: DataFrame, node: str, steps: str, out: str) -> DataFrame:
         """Add ``out``: the ancestor ``steps`` first-parent hops above ``node``.
 
@@ -148,14 +160,16 @@ class CommitGraph:
                        per_round: int = 8, depth_bucket: int = 4096) -> DataFrame:
         """For each query, the nearest first-parent ancestor-or-self that wrote a path.
 
-        ``queries``: qid, repo_id, start (commit), path.  ``writes``: repo_id,
-        path, node (commits that wrote that path).  Returns qid, writer.
+        ``queries``: qid, start (commit), path.  ``writes``: path, node
+        (commits that wrote that path).  Returns qid, writer.  Both are keyed
+        by (chain root, path), since only commits sharing a first-parent root
+        can be ancestors of one another along first parents.
 
         Each path's distinct write depths get a dense index, and each query
         the index of the deepest write not deeper than its start.  Both are
         ordered within depth buckets of ``depth_bucket`` (so a path written
         at every depth is never ordered in one task), plus an offset per
-        bucket from a table with one row per (repo_id, path, bucket).  Each
+        bucket from a table with one row per (root, path, bucket).  Each
         round then checks a window of candidate depths (``per_round`` at
         first, doubling every round): the start's ancestor at that depth
         (binary lifting) must be a writer of the path.  Unresolved queries
@@ -163,14 +177,15 @@ class CommitGraph:
         checked and the answer is exact, in about log2(candidates skipped)
         rounds.
         """
-        depth = self.depths
-        key = ["repo_id", "path"]
+        depth = self.depths.join(self.roots, "commit_hash")
+        key = ["root", "path"]
         bucket = F.floor(F.col("depth") / F.lit(depth_bucket)).alias("bucket")
-        w = writes.select(*key, "node").distinct()
-        wdepth = (w.join(depth.withColumnRenamed("commit_hash", "node"), "node")
+        w = (writes.select("path", "node").distinct()
+             .join(depth.select(F.col("commit_hash").alias("node"), "root"), "node"))
+        wdepth = (w.join(depth.select(F.col("commit_hash").alias("node"), "depth"), "node")
                   .select(*key, "depth").distinct().withColumn("bucket", bucket))
-        q = (queries.join(depth.select(F.col("commit_hash").alias("start"),
-                                       F.col("depth").alias("depth")), "start")
+        q = (queries.select("qid", "start", "path")
+             .join(depth.select(F.col("commit_hash").alias("start"), "root", "depth"), "start")
              .withColumn("bucket", bucket))
         per_bucket = (wdepth.groupBy(*key, "bucket").agg(F.count(F.lit(1)).alias("n"))
                       .unionByName(q.select(*key, "bucket", F.lit(0).cast("long").alias("n")))
@@ -203,10 +218,10 @@ class CommitGraph:
         while not pending.isEmpty():
             cand = (pending.withColumn("idx", F.explode(F.sequence(
                 F.greatest(F.col("top") - width + 1, F.lit(1)), F.col("top"))))
-                .join(wd, ["repo_id", "path", "idx"])
+                .join(wd, ["root", "path", "idx"])
                 .withColumn("steps", F.col("d0") - F.col("depth")))
             cand = self.ancestor_at(cand, "start", "steps", "writer")
-            hits = (cand.join(w.withColumnRenamed("node", "writer"), ["repo_id", "path", "writer"])
+            hits = (cand.join(w.withColumnRenamed("node", "writer"), ["root", "path", "writer"])
                     .groupBy("qid").agg(F.max(F.struct("depth", "writer")).alias("best"))
                     .select("qid", F.col("best.writer").alias("writer")))
             hits = cut_lineage(hits, "writers")
@@ -226,30 +241,31 @@ class CommitGraph:
         Follows all parents present in the export; the start is included when
         it is present itself.  Each round expands whole first-parent chains
         (dropping segments whose start is already reached: its chain is in
-        too) and then steps once over the other parents of merges.  Each
-        round's new commits are written once; the reached set is the union of
-        those tables, and the next frontier is derived from them lazily.
+        too) and then steps once over the other parents of merges.  The
+        reached set is rewritten once per round as a table bucketed by
+        (label, node), so the anti-join at every jump level shuffles only the
+        new segments, never the reached set.
         """
+        key = [*label, "node"]
         known = self.commits.select(F.col("commit_hash").alias("node"))
-        frontier = starts.select(*label, "node").join(known, "node").distinct()
-        rounds: list[DataFrame] = []
+        frontier = starts.select(*key).join(known, "node").distinct()
+        reached = None
         while not frontier.isEmpty():
-            reached = reduce(DataFrame.unionByName, rounds) if rounds else None
             seg = frontier
             for k in range(len(self.levels) - 1, -1, -1):
                 seg = self._split(seg, k, label, with_dist=False).distinct()
                 if reached is not None:
-                    seg = seg.join(reached, [*label, "node"], "left_anti")
+                    seg = seg.join(reached, key, "left_anti")
             seg = cut_lineage(seg, "reached")
-            rounds.append(seg)
-            reached = reduce(DataFrame.unionByName, rounds)
+            grown = seg if reached is None else reached.unionByName(seg)
+            reached = bucketed_table(grown, "reached", key)
             merged_in = (seg.join(self.other_parent_edges.withColumnRenamed("commit_hash", "node"),
                                   "node")
                          .select(*label, F.col("parent").alias("node")).distinct())
-            frontier = merged_in.join(reached, [*label, "node"], "left_anti")
-        if not rounds:
-            return starts.select(*label, "node").limit(0)
-        return reduce(DataFrame.unionByName, rounds)
+            frontier = merged_in.join(reached, key, "left_anti")
+        if reached is None:
+            return starts.select(*key).limit(0)
+        return reached
 
     def _running_max_step(self, val: DataFrame, k: int) -> DataFrame:
         """Widen each commit's running maximum from 2**k to 2**(k+2) chain commits.

@@ -63,12 +63,12 @@ def test_ancestor_at(graph, spark):
 
 @pytest.mark.parametrize("bucket", [1, 2, 4096])
 def test_nearest_writer(graph, spark, bucket):
-    writes = spark.createDataFrame([(1, "f", _h(c)) for c in ("A", "C", "G")] + [(1, "g", _h("D"))],
-                                   "repo_id long, path string, node string")
+    writes = spark.createDataFrame([("f", _h(c)) for c in ("A", "C", "G")] + [("g", _h("D"))],
+                                   "path string, node string")
     queries = spark.createDataFrame(
-        [("q1", 1, _h("F"), "f"), ("q2", 1, _h("H"), "f"), ("q3", 1, _h("G"), "f"),
-         ("q4", 1, _h("E"), "g"), ("q5", 1, _h("D"), "f"), ("q6", 1, _h("S"), "f")],
-        "qid string, repo_id long, start string, path string")
+        [("q1", _h("F"), "f"), ("q2", _h("H"), "f"), ("q3", _h("G"), "f"),
+         ("q4", _h("E"), "g"), ("q5", _h("D"), "f"), ("q6", _h("S"), "f")],
+        "qid string, start string, path string")
     found = graph.nearest_writer(queries, writes, per_round=1, depth_bucket=bucket)
     got = {r.qid: r.writer for r in found.collect()}
     assert got == {"q1": _h("C"), "q2": _h("C"), "q3": _h("G"), "q5": _h("A")}
