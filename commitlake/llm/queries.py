@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlake.llm import packing, sequences, sharding, simhash, token_counts
+from commitlake.llm import (neighbours, packing, quality, secrets, sequences, sharding,
+                            simhash, token_counts, toxicity)
+from commitlake.llm.labelled import fold_of
 from commitlake.llm.tables import read_table, tokenizer_file
 
 
@@ -38,3 +40,44 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into 4096-token training sequences."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"),
                                   tokenizer_file("word_bpe_49k.json"), end_id=1)
+
+
+def _scored(docs: DataFrame, score: Column, folds: int, held_out: int) -> DataFrame:
+    """doc_id, held_out, score and predicted (1 from a score of 0.3)."""
+    doc = F.col("doc_id").cast("long")
+    return (docs.select(doc.alias("doc_id"), (fold_of(doc, folds) == held_out).alias("held_out"),
+                        score.alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity; a quarter of the labels is held out for measuring."""
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    lexicon = toxicity.learn_lexicon(docs, labels, folds=4, held_out=2)
+    return _scored(docs, toxicity.toxicity(F.col("text"), lexicon), 4, 2)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality; a fifth of the labels is held out for measuring."""
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    model = quality.learn_quality(docs, labels, folds=5, held_out=0)
+    return _scored(docs, quality.quality(F.col("text"), model), 5, 0)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, searched among all of them."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts per pattern, a digest of those, and all spans."""
+    found = secrets.with_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    spans = F.col("secret_spans")
+    of_kind = {k: F.filter(spans, lambda s, k=k: s["kind"] == k) for k in secrets.PATTERNS}
+    by_pattern = F.filter(spans, lambda s: s["rank"] < len(secrets.PATTERNS))
+    return found.select(
+        F.col("doc_id").cast("long"),
+        *(F.size(of_kind[k]).cast("long").alias(f"n_{k}") for k in secrets.PATTERNS),
+        F.sha2(secrets.span_list(by_pattern), 256).alias("base_sha256"),
+        secrets.span_list(spans).alias("spans"))
