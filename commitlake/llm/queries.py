@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlake.llm import (neighbours, packing, quality, secrets, sequences, sharding,
-                            simhash, token_counts, toxicity)
+from commitlake.llm import (decontamination, neighbours, packing, quality, secrets, sequences,
+                            sharding, simhash, token_counts, toxicity)
 from commitlake.llm.labelled import fold_of
 from commitlake.llm.tables import read_table, tokenizer_file
 
@@ -81,3 +81,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kind[k]).cast("long").alias(f"n_{k}") for k in secrets.PATTERNS),
         F.sha2(secrets.span_list(by_pattern), 256).alias("base_sha256"),
         secrets.span_list(spans).alias("spans"))
+
+
+def document_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that occur in documents, word for word or reworded."""
+    return decontamination.benchmark_leaks(read_table(spark, data_dir, "documents"),
+                                           read_table(spark, data_dir, "benchmark"))
