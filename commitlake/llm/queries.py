@@ -74,11 +74,14 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document: counts per pattern, a digest of those, and all spans."""
     found = secrets.with_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     spans = F.col("secret_spans")
-    of_kind = {k: F.filter(spans, lambda s, k=k: s["kind"] == k) for k in secrets.PATTERNS}
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
     by_pattern = F.filter(spans, lambda s: s["rank"] < len(secrets.PATTERNS))
     return found.select(
         F.col("doc_id").cast("long"),
-        *(F.size(of_kind[k]).cast("long").alias(f"n_{k}") for k in secrets.PATTERNS),
+        *(count(k).alias(f"n_{k}") for k in secrets.PATTERNS),
         F.sha2(secrets.span_list(by_pattern), 256).alias("base_sha256"),
         secrets.span_list(spans).alias("spans"))
 
