@@ -17,10 +17,12 @@ from dataclasses import dataclass, field
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.llm.labelled import labelled_sample
+from commitlake.llm.tables import slices
 
 # Look-alike letters and digit substitutions, each above what it stands for.
 FOLDED = str.maketrans(
@@ -101,14 +103,16 @@ def _terms(text: str) -> set[str]:
 
 def _count_terms(sample: DataFrame, among: frozenset[str] | None = None) -> DataFrame:
     """In how many texts each term occurs, summed per task before the shuffle."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch["text"]:
+        for batch in slices(batches):
+            for text in batch.column("text").to_pylist():
                 seen.update(_terms(text) if among is None else _terms(text) & among)
-        yield pd.DataFrame({"term": list(seen), "n": list(seen.values())})
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())],
+            ["term", "n"])
 
-    return (sample.select("text").mapInPandas(count, "term string, n long")
+    return (sample.select("text").mapInArrow(count, "term string, n long")
             .groupBy("term").agg(F.sum("n").alias("n")))
 
 
