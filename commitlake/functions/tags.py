@@ -34,14 +34,14 @@ def normalized_label(raw_label: Column) -> Column:
 
 
 def version_part(label: Column, index: int) -> Column:
-    """The ``index``-th (0-based) dot-separated integer of the label's core.
+    """The ``index``-th (0-based) of the leading dot-separated integers of the label's core.
 
-    The core is the label before its first hyphen.  Null when that part is
-    absent, is not made of ASCII digits only, or does not fit an int.
+    The core is the label before its first hyphen.  Null when that part or one
+    before it is absent or not made of ASCII digits only, or when it does not fit an int.
     """
     core = F.split(label, "-", 2).getItem(0)
-    part = F.get(F.split(core, r"\."), index)
-    return F.when(part.rlike(r"^[0-9]+$"), part.try_cast("int"))
+    leading = rf"^(?:[0-9]+\.){{{index}}}([0-9]+)(?=\.|\z)"
+    return F.when(core.rlike(leading), F.regexp_extract(core, leading, 1).try_cast("int"))
 
 
 def pre_release(label: Column) -> Column:

@@ -18,15 +18,24 @@ DECLARATION_PATTERN = r"^[ \t]*public +([\p{L}\p{Nd}]+)[ \t\r\n\f\x0B]*\z"
 VERSION_LABEL_PATTERN = r"(?<![\p{L}\p{Nd}.])[vV]?[0-9]+(?:\.[0-9]+)+"
 
 
+def simple_lower(text: Column) -> Column:
+    """Lower case with exactly one character for each.
+
+    Full case mapping turns a dotted capital I into two characters and a capital
+    sigma at the end of a word into the final form.
+    """
+    return F.lower(F.translate(text, "İΣ", "iσ"))
+
+
 def tokens(text: Column) -> Column:
     """Array of lower-cased tokens of ``text``, in order, repeats kept."""
-    return F.transform(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0), F.lower)
+    return F.transform(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0), simple_lower)
 
 
 def declared_type(text: Column) -> Column:
     """Lower-cased type name of a declaration fragment, null if not one."""
     name = F.regexp_extract(text, DECLARATION_PATTERN, 1)
-    return F.when(text.rlike(DECLARATION_PATTERN), F.lower(name))
+    return F.when(text.rlike(DECLARATION_PATTERN), simple_lower(name))
 
 
 def strip_one_cr(text: Column) -> Column:

@@ -39,9 +39,6 @@ from commitlake.session import bucketed_table, cut_lineage
 # Safety bound on jump levels: 2**MAX_LEVELS exceeds any real chain, so a level
 # still non-empty at this point can only come from a cycle of first parents.
 MAX_LEVELS = 62
-# Safety bound on generation rounds; commits still rising after it sit on or
-# below a cycle through merge parents and are left out.
-MAX_GENERATION_ROUNDS = 512
 
 
 class CommitGraph:
@@ -297,11 +294,14 @@ class CommitGraph:
         depth(c0) + max_i(bump(c_i) - depth(c_i)), where bump is 1 plus the
         greatest generation of a commit's other parents (1 if none).  That
         running maximum is computed with the jump levels; rounds repeat while
-        any generation still rises.
+        any generation still rises.  No generation can exceed the number of
+        commits, so those that reach it sit on or below a cycle through merge
+        parents and are left out.
         """
         depth = self.depths
         gen = depth.select("commit_hash", F.col("depth").alias("gen"))
-        for _ in range(MAX_GENERATION_ROUNDS):
+        above_all = self.commits.count() + 1
+        while True:
             other = (self.other_parent_edges
                      .join(gen.withColumnRenamed("commit_hash", "parent"), "parent")
                      .groupBy("commit_hash").agg((F.max("gen") + 1).alias("bump")))
@@ -312,11 +312,9 @@ class CommitGraph:
             for k in range(0, len(self.levels), 2):
                 val = cut_lineage(self._running_max_step(val, k), "generation")
             new_gen = val.select(F.col("c").alias("commit_hash"),
-                                 (F.col("depth") + F.col("m")).alias("gen"))
+                                 F.least(F.col("depth") + F.col("m"), F.lit(above_all)).alias("gen"))
             changed = (new_gen.join(gen.withColumnRenamed("gen", "old"), "commit_hash")
                        .where(F.col("gen") != F.col("old")))
             gen = cut_lineage(new_gen, "generation")
             if changed.isEmpty():
-                return gen
-        still = changed.select("commit_hash")
-        return gen.join(still, "commit_hash", "left_anti")
+                return gen.where(F.col("gen") < above_all)

@@ -44,55 +44,22 @@ GROUP BY c.repo_id, fc.path
 """
 
 
-def _pairs_within(members: DataFrame, group: str) -> DataFrame:
-    """(repo_id, path_a, path_b, group) for path_a < path_b sharing a group."""
-    a = members.select(group, "repo_id", F.col("path").alias("path_a"))
-    b = members.select(group, F.col("path").alias("path_b"))
-    return a.join(b, group).where(F.col("path_a") < F.col("path_b"))
-
-
-def _big_commits_with_both(pairs: DataFrame, big: DataFrame) -> DataFrame:
-    """For distinct (repo_id, path_a, path_b): how many large commits hold both paths."""
-    on_a = big.select("repo_id", F.col("path").alias("path_a"), "commit_hash")
-    on_b = big.select("repo_id", F.col("path").alias("path_b"), "commit_hash")
-    return (pairs.join(on_a, ["repo_id", "path_a"]).join(on_b, ["repo_id", "path_b", "commit_hash"])
-            .groupBy("repo_id", "path_a", "path_b").agg(F.count(F.lit(1)).alias("n_big")))
-
-
-def co_changed_paths(changes: DataFrame, commits: DataFrame, min_commits: int = 2,
-                     big_commit_paths: int = 1000) -> DataFrame:
+def co_changed_paths(changes: DataFrame, commits: DataFrame, min_commits: int = 2) -> DataFrame:
     """Pairs of paths of one repository changed together in ``min_commits``+ commits.
 
-    Pairs of ordinary commits are formed by a self-join on the commit hash.
-    A commit changing more than ``big_commit_paths`` paths (an import of a
-    whole tree, say) is never paired with itself: a pair it holds only counts
-    if another commit holds it too, so its pairs are found either from an
-    ordinary commit (then the large commits holding both paths are counted
-    by a membership join) or from the overlap of two large commits.
+    A path changed in fewer commits cannot be part of a pair, so such paths,
+    most of those of a large import, are dropped before commits are joined with
+    themselves.
     """
     touched = changes_with_commit(changes, commits).select("commit_hash", "repo_id", "path")
-    sizes = touched.groupBy("commit_hash").agg(F.count(F.lit(1)).alias("size"))
-    touched = cut_lineage(touched.join(sizes, "commit_hash"), "touched")
-    small = touched.where(F.col("size") <= big_commit_paths).drop("size")
-    big = touched.where(F.col("size") > big_commit_paths).drop("size")
-    from_small = (_pairs_within(small, "commit_hash").groupBy("repo_id", "path_a", "path_b")
-                  .agg(F.count(F.lit(1)).alias("n_small")))
-    small_pairs = from_small.select("repo_id", "path_a", "path_b")
-    counted = (from_small.join(_big_commits_with_both(small_pairs, big),
-                               ["repo_id", "path_a", "path_b"], "left")
-               .select("repo_id", "path_a", "path_b",
-                       (F.col("n_small") + F.coalesce("n_big", F.lit(0))).alias("n_commits")))
-    h1 = big.select("repo_id", "path", F.col("commit_hash").alias("h1"))
-    h2 = big.select("repo_id", "path", F.col("commit_hash").alias("h2"))
-    overlap = (h1.join(h2, ["repo_id", "path"]).where(F.col("h1") < F.col("h2"))
-               .select("repo_id", "path", F.concat_ws(" ", "h1", "h2").alias("both")))
-    big_only = (_pairs_within(overlap, "both").select("repo_id", "path_a", "path_b").distinct()
-                .join(small_pairs, ["repo_id", "path_a", "path_b"], "left_anti"))
-    from_big = _big_commits_with_both(big_only, big).select(
-        "repo_id", "path_a", "path_b", F.col("n_big").alias("n_commits"))
-    return (counted.unionByName(from_big)
-            .where(F.col("n_commits") >= min_commits)
-            .select("repo_id", "path_a", "path_b", F.col("n_commits").cast("long")))
+    often = (touched.groupBy("repo_id", "path").agg(F.count(F.lit(1)).alias("n"))
+             .where(F.col("n") >= min_commits).select("repo_id", "path"))
+    touched = cut_lineage(touched.join(often, ["repo_id", "path"]), "touched")
+    a = touched.select("commit_hash", "repo_id", F.col("path").alias("path_a"))
+    b = touched.select("commit_hash", F.col("path").alias("path_b"))
+    return (a.join(b, "commit_hash").where(F.col("path_a") < F.col("path_b"))
+            .groupBy("repo_id", "path_a", "path_b").agg(F.count(F.lit(1)).alias("n_commits"))
+            .where(F.col("n_commits") >= min_commits))
 
 
 CO_CHANGED_PATHS_SQL = """

@@ -18,7 +18,7 @@ from commitlake.operators.dedup import CHANGE_KEY, LINE_KEY, VERSION_KEY
 from commitlake.session import scratch_path
 from commitlake.sources import read_export
 
-HASH_PATTERN = "^[0-9a-f]{40}$"
+HASH_PATTERN = r"^[0-9a-f]{40}\z"
 
 
 def _first_failure(checks: list[tuple[str, Column]]) -> Column:

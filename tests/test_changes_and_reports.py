@@ -30,10 +30,20 @@ def test_matches_sql_on_dirty_copy(spark, name, job, sql):
     assert_same_rows(job(spark, odd), sql, odd)
 
 
-@pytest.mark.parametrize("threshold", [1, 2, 3, 5])
-def test_co_changed_paths_with_large_commits(spark, medium_dir, threshold):
-    from commitlake.sources import read_export
-    df = CH.co_changed_paths(read_export(spark, medium_dir, "file_changes"),
-                             read_export(spark, medium_dir, "commits"),
-                             big_commit_paths=threshold)
-    assert_same_rows(df, CH.CO_CHANGED_PATHS_SQL, medium_dir)
+@pytest.mark.parametrize("least,want", [
+    (1, {("a", "b", 3), ("a", "c", 2), ("b", "c", 2), ("a", "d", 1), ("b", "d", 1), ("c", "d", 1)}),
+    (2, {("a", "b", 3), ("a", "c", 2), ("b", "c", 2)})])
+def test_co_changed_paths_by_hand(spark, least, want):
+    touched = {"k1": "abcd", "k2": "abc", "k3": "ab"}
+    commits = spark.createDataFrame([(k, 1) for k in touched], "commit_hash string, repo_id long")
+    changes = spark.createDataFrame([(k, p) for k, paths in touched.items() for p in paths],
+                                    "commit_hash string, path string")
+    blank = {"commits": "parent_hashes array<string>, author_name string, author_email string, "
+                        "authored_at timestamp, committed_at timestamp, tz_offset_min int, message string",
+             "changes": "change_type string, old_path string, blob_hash string, size_bytes long"}
+    for column in blank["commits"].split(", "):
+        commits = commits.selectExpr("*", f"CAST(NULL AS {column.split()[1]}) AS {column.split()[0]}")
+    for column in blank["changes"].split(", "):
+        changes = changes.selectExpr("*", f"CAST(NULL AS {column.split()[1]}) AS {column.split()[0]}")
+    got = CH.co_changed_paths(changes, commits, least).collect()
+    assert {(r.path_a, r.path_b, r.n_commits) for r in got} == want

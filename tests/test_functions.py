@@ -60,7 +60,7 @@ def test_tag_parts(spark):
         version_part(F.col("label"), 2), pre_release(F.col("label"))).collect()]
     assert got == [
         ("1.0.3", 1, 0, 3, None), ("2.10", 2, 10, None, None), ("3", 3, None, None, None),
-        ("1.x.7", 1, None, 7, None), ("4.5.6-rc", 4, 5, 6, "rc"),
+        ("1.x.7", 1, None, None, None), ("4.5.6-rc", 4, 5, 6, "rc"),
         ("99999999999.1.2", None, 1, 2, None), ("2.0.0-beta-2", 2, 0, 0, "beta-2"),
         ("-1", None, None, None, "1"),
     ]
@@ -86,3 +86,24 @@ def test_line_expressions(spark):
     assert [r.d for r in got] == ["int", "string", None, None, None, None, None, None]
     assert got[5].k == ["hello_world", "测试abc", "x1"]
     assert [r.s for r in got][6:] == ["a", "a\r"]
+
+
+def test_lower_case_keeps_the_number_of_characters(spark):
+    from commitlake.functions.text import simple_lower
+    row = spark.createDataFrame([("İSTANBUL ΟΔΟΣ",)], "t string").select(simple_lower("t")).first()
+    assert row[0] == "istanbul οδοσ"
+
+
+def test_leading_integers_stop_at_another_part(spark):
+    from commitlake.functions.tags import version_part
+    from pyspark.sql import functions as F
+    row = spark.createDataFrame([("1.x.7",)], "t string").select(
+        *(version_part(F.col("t"), i) for i in range(3))).first()
+    assert tuple(row) == (1, None, None)
+
+
+def test_hash_pattern_rejects_a_final_newline(spark):
+    from commitlake.plans.ingest import HASH_PATTERN
+    from pyspark.sql import functions as F
+    rows = spark.createDataFrame([("a" * 40,), ("a" * 40 + "\n",)], "h string")
+    assert [r[0] for r in rows.select(F.col("h").rlike(HASH_PATTERN)).collect()] == [True, False]
