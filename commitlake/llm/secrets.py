@@ -13,18 +13,14 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# kind: (pattern, group that must reach the length, least length)
+# kind: (pattern, group that must reach the length, least length).  A run of
+# characters is always matched whole, so two patterns can ask for the length
+# themselves; a short assignment, though, hides what overlaps it.
 PATTERNS = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
                r"""([A-Za-z0-9+/_.=-]+)""", 2, 8),
-    "access": (r"AKIA[A-Z0-9]+", 0, 16),
-    "hex": (r"[0-9a-f]+", 0, 32),
-}
-# A quick test that holds for every text with a match that counts.
-HINTS = {
-    "assign": r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]""",
-    "access": r"AKIA[A-Z0-9]{12}",
-    "hex": r"[0-9a-f]{32}",
+    "access": (r"AKIA[A-Z0-9]{12,}", 0, 16),
+    "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 
 WINDOW = 20
@@ -36,7 +32,8 @@ CLASSES = {
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 # Strings that are evenly spread and yet no secrets: plain words and names joined
 # by signs, paths, numbers, UUIDs and documentation examples.
-ALLOWED = (r"^(?:[A-Za-z]+[0-9]{0,4}(?:[/_=-]+[A-Za-z]*[0-9]{0,4})*|[0-9+/_=-]+"
+# Possessive repeats keep the test linear in the string's length.
+ALLOWED = (r"^(?:[A-Za-z]++[0-9]{0,4}+(?:[/_=-]++[A-Za-z]*+[0-9]{0,4}+)*+|[0-9+/_=-]++"
            r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|.*EXAMPLE.*)$")
 
 SPAN = "array<struct<start: int, rank: int, kind: string, end: int>>"
@@ -76,7 +73,7 @@ def pattern_spans(text: Column, kind: str) -> Column:
     long_enough = lambda m: F.length(F.regexp_extract(m["match"], pattern, group)) >= least
     spans = F.transform(F.filter(_matches(text, pattern), long_enough),
                         lambda m: _span(kind, rank, m["start"], m["end"]))
-    return F.when(text.rlike(HINTS[kind]), spans).otherwise(F.array().cast(SPAN))
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPAN))
 
 
 def random_stretch(string: Column, characters: str, least: float) -> Column:
@@ -89,31 +86,30 @@ def random_stretch(string: Column, characters: str, least: float) -> Column:
     """
     weight = F.lit([0.0, *(n * math.log2(n) for n in range(1, WINDOW + 2))])
     most = math.log2(WINDOW) - least  # bound of sum / WINDOW
-    place = lambda i: F.instr(F.lit(characters), F.substring(string, i, F.lit(1))) - 1
-
-    def moved(state: Column, at: Column, by: int) -> Column:
-        old = F.get(state["counts"], at)
-        return F.struct(
-            F.transform(state["counts"], lambda c, i: F.when(i == at, c + by).otherwise(c)).alias("counts"),
-            (state["total"] + F.get(weight, old + by) - F.get(weight, old)).alias("total"),
-            state["first"].alias("first"), state["last"].alias("last"))
-
-    def step(state: Column, i: Column) -> Column:
-        entered = moved(state, place(i), 1)
-        return F.when(i > WINDOW, moved(entered, place(i - WINDOW), -1)).otherwise(entered)
-
-    def note(state: Column, i: Column) -> Column:
-        even = (i >= WINDOW) & (state["total"] / WINDOW <= most + 1e-9)
+    places = F.transform(F.split(string, ""), lambda c: F.instr(F.lit(characters), c) - 1)
+    late = F.concat(F.array_repeat(F.lit(None).cast("int"), WINDOW), places)
+    pairs = F.zip_with(places, late, lambda e, l: F.struct(e.alias("enters"), l.alias("leaves")))
+    moves = F.transform(F.filter(pairs, lambda p: p["enters"].isNotNull()), lambda p, i: F.struct(
+        p["enters"].alias("enters"), p["leaves"].alias("leaves"), (i + 1).alias("end")))
+
+    def step(state: Column, move: Column) -> Column:
+        enters, leaves, end = move["enters"], move["leaves"], move["end"]
+        more, fewer = F.get(state["counts"], enters), F.get(state["counts"], leaves)
+        change = (F.get(weight, more + 1) - F.get(weight, more)
+                  + F.coalesce(F.get(weight, fewer - 1) - F.get(weight, fewer), F.lit(0.0)))
+        total = state["total"] + F.when(enters.eqNullSafe(leaves), 0.0).otherwise(change)
+        even = (end >= WINDOW) & (total / WINDOW <= most + 1e-9)
+        counts = F.transform(state["counts"], lambda n, i: F.when(enters.eqNullSafe(leaves), n)
+                             .when(i == enters, n + 1).when(i == leaves, n - 1).otherwise(n))
         return F.struct(
-            state["counts"].alias("counts"), state["total"].alias("total"),
-            F.when(even & (state["first"] < 0), i - WINDOW).otherwise(state["first"]).alias("first"),
-            F.when(even, i).otherwise(state["last"]).alias("last"))
+            counts.alias("counts"), total.alias("total"),
+            F.when(even & (state["first"] < 0), end - WINDOW).otherwise(state["first"]).alias("first"),
+            F.when(even, end).otherwise(state["last"]).alias("last"))
 
     start = F.struct(F.array_repeat(F.lit(0), len(characters)).alias("counts"),
                      F.lit(0.0).alias("total"), F.lit(-1).alias("first"), F.lit(-1).alias("last"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(string)), start,
-                       lambda state, i: note(step(state, i), i),
-                       lambda state: F.struct(state["first"].alias("first"), state["last"].alias("last")))
+    return F.aggregate(moves, start, step, lambda state: F.struct(
+        state["first"].alias("first"), state["last"].alias("last")))
 
 
 def entropy_spans(text: Column) -> Column:
@@ -124,11 +120,12 @@ def entropy_spans(text: Column) -> Column:
     def stretch(m: Column) -> Column:
         found = {name: random_stretch(m["match"], *rule) for name, rule in CLASSES.items()}
         is_hex = m["match"].rlike("^[0-9a-f]+$")
-        reach = F.when(is_hex, found["hex"]).otherwise(found["base64"])
-        return F.when(reach["first"] >= 0, _span("entropy", rank, m["start"] + reach["first"],
-                                                 m["start"] + reach["last"]))
+        return F.struct(m["start"].alias("start"),
+                        F.when(is_hex, found["hex"]).otherwise(found["base64"]).alias("reach"))
 
-    spans = F.filter(F.transform(doubtful, stretch), lambda s: s.isNotNull())
+    random = F.filter(F.transform(doubtful, stretch), lambda s: s["reach"]["first"] >= 0)
+    spans = F.transform(random, lambda s: _span("entropy", rank, s["start"] + s["reach"]["first"],
+                                                s["start"] + s["reach"]["last"]))
     return F.when(text.rlike(CANDIDATE), spans).otherwise(F.array().cast(SPAN))
 
 
