@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -86,7 +88,10 @@ class Lexicon:
                 if whole and folded[end + 1:end + 2].isalpha():
                     continue
                 (hits if weight else spared).append((start, end, weight))
-        total = sum(w for a, b, w in hits if not any(s <= a and b <= e for s, e, _ in spared))
+        spared.sort()
+        starts = [start for start, _, _ in spared]
+        reach = [-1, *accumulate((end for _, end, _ in spared), max)]  # of the first n phrases
+        total = sum(w for a, b, w in hits if reach[bisect_right(starts, a)] < b)
         return total / math.sqrt(1 + len(text) / 1000)
 
     def score(self, text: str) -> float:
