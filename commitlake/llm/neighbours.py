@@ -12,15 +12,17 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitlake.session import cut_lineage
 
 SAMPLE_ROWS = 20_000
+QUERY_ROWS = 50_000  # distinct query vectors a task handles at most, about
 
 
 @dataclass
@@ -83,20 +85,20 @@ class Forest:
         return found
 
 
-def _best(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int):
+def _best(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int):
     """Yield per query its k best (score, id); exact scores decide, ties go to smaller ids."""
-    rough = queries @ vectors.T
-    if len(ids) > k + 1:
-        least = -np.partition(-rough, k, axis=1)[:, k]
-        least -= 1e-9 * (1 + np.abs(least))
-    else:
-        least = np.full(len(queries), -np.inf)
-    for i, row in enumerate(rough):
-        near = np.flatnonzero(row >= least[i])
-        near = near[ids[near] != own[i]]
-        score = (vectors[near] * queries[i]).sum(axis=1)
-        order = np.lexsort((ids[near], -score))[:k]
-        yield score[order], ids[near][order]
+    for at in range(0, len(queries), 2000):
+        some = queries[at:at + 2000]
+        rough = some @ vectors.T
+        least = np.full(len(some), -np.inf)
+        if len(ids) > k:
+            least = -np.partition(-rough, k - 1, axis=1)[:, k - 1]
+            least -= 1e-9 * (1 + np.abs(least))
+        for query, row, enough in zip(some, rough, least):
+            near = np.flatnonzero(row >= enough)
+            score = (vectors[near] * query).sum(axis=1)
+            order = np.lexsort((ids[near], -score))[:k]
+            yield score[order], ids[near][order]
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 4,
@@ -110,8 +112,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tree
     suits vectors without any structure, far less does for clustered ones.
 
     Of equal vectors only the k + 1 smallest ids can be in a result, so no more
-    are indexed.  Leaves are handled in branches of a tree, so a task holds a
-    few thousand vectors, and a query's vector is sent once per branch.
+    are indexed, and equal queries are searched once.  Leaves are handled in
+    branches of a tree, and a query's vector is sent once per branch.  Where the
+    sample allows no deeper trees a branch is dealt into portions, and many
+    queries into blocks, so a task holds a bounded number of both.
     """
     def usable(df: DataFrame) -> DataFrame:
         parts = F.transform("embedding", lambda x: x.cast("double"))
@@ -127,7 +131,6 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tree
                           .where(F.col("copy") <= k + 1).drop("copy"), "vectors")
     squares = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x)
     rows, norm = indexed.agg(F.count("*"), F.sqrt(F.max(squares))).first()
-    result = "query_id long, near array<struct<away: double, vec_id: long>>"
     if not rows:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     sample = np.array([r.embedding for r in indexed.orderBy(F.xxhash64("vec_id")).select("embedding")
@@ -136,28 +139,36 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tree
     forest = spark.sparkContext.broadcast(Forest.fit(sample, norm, trees, depth, seed))
     visits = max(trees, round(visited * (1 << depth)))
     within = min(depth, 4)  # levels of a tree below a branch
+    asks = cut_lineage(usable(queries).select("embedding").distinct()
+                       .withColumn("ask", F.monotonically_increasing_id()), "asked")
+    portions = max(1, -(-rows // (leaf_rows << depth)))
+    blocks = max(1, -(-asks.count() // QUERY_ROWS))
+
+    group = ["tree", "branch", "block", "portion"]
 
     def to_leaves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             leaves = forest.value.leaves(np.stack(batch["embedding"]))
-            for tree in range(trees):
-                yield batch.assign(tree=tree, branch=leaves[:, tree] >> within, leaf=leaves[:, tree])
+            for tree, block in product(range(trees), range(blocks)):
+                yield batch.assign(tree=tree, branch=leaves[:, tree] >> within, block=block,
+                                   portion=batch["vec_id"] % portions, leaf=leaves[:, tree])
 
     def to_branches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             asked: list[tuple] = []
-            for query, vector in zip(batch["vec_id"], batch["embedding"]):
+            for ask, vector in zip(batch["ask"], batch["embedding"]):
                 reached: dict[tuple[int, int], list[int]] = {}
                 for tree, leaf in forest.value.search(vector, visits):
                     reached.setdefault((tree, leaf >> within), []).append(leaf)
-                asked += [(query, vector, *key, leaves) for key, leaves in reached.items()]
-            yield pd.DataFrame(asked, columns=["vec_id", "embedding", "tree", "branch", "leaves"])
+                asked += [(ask, vector, *key, ask % blocks, portion, leaves)
+                          for key, leaves in reached.items() for portion in range(portions)]
+            yield pd.DataFrame(asked, columns=["ask", "embedding", *group, "leaves"])
 
     def rank(held: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if held.empty or asked.empty:
-            return pd.DataFrame({"query_id": [], "near": []})
-        queries, own = np.stack(asked["embedding"]), asked["vec_id"].to_numpy()
-        found: list[list[tuple[float, int]]] = [[] for _ in own]
+            return pd.DataFrame({"ask": [], "near": []})
+        queries = np.stack(asked["embedding"])
+        found: list[list[tuple[float, int]]] = [[] for _ in queries]
         askers: dict[int, list[int]] = {}
         for i, leaves in enumerate(asked["leaves"]):
             for leaf in leaves:
@@ -166,21 +177,26 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tree
             who = np.array(askers.get(leaf, []), int)
             if len(who):
                 ids = members["vec_id"].to_numpy()
-                best = _best(queries[who], np.stack(members["embedding"]), ids, own[who], k)
+                best = _best(queries[who], np.stack(members["embedding"]), ids, k + 1)
                 for i, (score, near) in zip(who, best):
                     found[i] += zip((-score).tolist(), near.tolist())
-        near = [[{"away": a, "vec_id": v} for a, v in sorted(f)[:k]] for f in found]
-        return pd.DataFrame({"query_id": own, "near": near})
-
-    held = indexed.mapInPandas(
-        to_leaves, "vec_id long, embedding array<double>, tree int, branch long, leaf long")
-    asked = usable(queries).mapInPandas(
-        to_branches,
-        "vec_id long, embedding array<double>, tree int, branch long, leaves array<long>")
-    found = (held.groupBy("tree", "branch").cogroup(asked.groupBy("tree", "branch"))
-             .applyInPandas(rank, result))
-    best = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("near")))), 1, k)
-    return (found.groupBy("query_id").agg(best.alias("near"))
+        near = [[{"away": a, "vec_id": v} for a, v in sorted(f)[:k + 1]] for f in found]
+        return pd.DataFrame({"ask": asked["ask"], "near": near})
+
+    def nearest(count: int) -> Column:
+        return F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("near")))), 1, count)
+
+    place = "tree int, branch long, block long, portion long"
+    held = indexed.mapInPandas(to_leaves, f"vec_id long, embedding array<double>, {place}, leaf long")
+    asked = asks.mapInPandas(
+        to_branches, f"ask long, embedding array<double>, {place}, leaves array<long>")
+    found = (held.groupBy(group).cogroup(asked.groupBy(group))
+             .applyInPandas(rank, "ask long, near array<struct<away: double, vec_id: long>>")
+             .groupBy("ask").agg(nearest(k + 1).alias("near")))
+    return (usable(queries).withColumnRenamed("vec_id", "query_id").join(asks, "embedding")
+            .select("query_id", "ask").join(found, "ask")
+            .select("query_id", F.filter("near", lambda n: n["vec_id"] != F.col("query_id")).alias("near"))
+            .groupBy("query_id").agg(nearest(k).alias("near"))
             .select("query_id", F.posexplode("near").alias("at", "hit"))
             .select("query_id", (F.col("at") + 1).cast("int").alias("rank"),
                     F.col("hit.vec_id").alias("vec_id"), (-F.col("hit.away")).alias("score")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, strategies as st
 
 from commitlake.llm import decontamination, neighbours
@@ -50,7 +51,9 @@ def test_common_words_is_the_longest_common_subsequence(a, b):
     assert decontamination.common_words(a, b) == table[-1, -1]
 
 
-def test_neighbours(spark):
+@pytest.mark.parametrize("query_rows", [neighbours.QUERY_ROWS, 40])
+def test_neighbours(spark, monkeypatch, query_rows):
+    monkeypatch.setattr(neighbours, "QUERY_ROWS", query_rows)
     rng = np.random.default_rng(6)
     found = rng.standard_normal((3000, 16)) * rng.uniform(0.5, 1.5, (3000, 1))
     found[100:400] = found[100]  # one very common vector
