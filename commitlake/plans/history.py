@@ -10,7 +10,7 @@ never a large group to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitlake.functions.identity import author_identity
@@ -174,6 +174,35 @@ FROM c GROUP BY repo_id, month
 """
 
 
+def author_retention(commits: DataFrame) -> DataFrame:
+    """How many authors of each starting month are active so many months later.
+
+    Authors are reduced to the months they were active in before anything else,
+    so repeated commit rows need no step of their own.
+    """
+    active = (commits.select(author_identity("author_email").alias("identity"),
+                             utc_month("committed_at").alias("month"))
+              .where(F.col("identity").isNotNull()).distinct())
+    started = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("identity")))
+    months_after = F.months_between("month", "cohort_month").cast("int")
+    counts = (started.groupBy("cohort_month", months_after.alias("months_after"))
+              .agg(F.count(F.lit(1)).alias("n_active")))
+    at_start = F.when(F.col("months_after") == 0, F.col("n_active"))
+    return counts.withColumn("cohort_size", F.max(at_start).over(Window.partitionBy("cohort_month")))
+
+
+AUTHOR_RETENTION_SQL = f"""
+WITH a AS (SELECT DISTINCT {_IDENTITY_SQL} AS identity,
+                  CAST(date_trunc('month', committed_at AT TIME ZONE 'UTC') AS DATE) AS month
+           FROM commits),
+f AS (SELECT identity, min(month) AS cohort_month FROM a WHERE identity IS NOT NULL GROUP BY identity),
+n AS (SELECT cohort_month, count(*) AS cohort_size FROM f GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_after,
+       count(*) AS n_active, any_value(cohort_size) AS cohort_size
+FROM a JOIN f USING (identity) JOIN n USING (cohort_month) GROUP BY ALL
+"""
+
+
 def version_labels_in_messages(commits: DataFrame) -> DataFrame:
     """Every version label mentioned in a commit message, with its position."""
     found = (distinct_commits(commits)
@@ -207,5 +236,6 @@ rebased_commits_job = job_of(rebased_commits, "commits")
 author_identities_job = job_of(author_identities, "commits")
 author_local_daily_activity_job = job_of(author_local_daily_activity, "commits")
 repo_monthly_commits_job = job_of(repo_monthly_commits, "commits")
+author_retention_job = job_of(author_retention, "commits")
 version_labels_in_messages_job = job_of(version_labels_in_messages, "commits")
 distinct_authors_approx_job = job_of(distinct_authors_approx, "commits")

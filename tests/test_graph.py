@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Row
 
 from commitlake.operators.graph import CommitGraph
+from commitlake.plans import ancestry
 from commitlake.sources import SCHEMAS
 
 # Made-up history for the test.  Parents are listed first-parent first;
@@ -72,3 +73,18 @@ def test_nearest_writer(graph, spark, bucket):
     found = graph.nearest_writer(queries, writes, per_round=1, depth_bucket=bucket)
     got = {r.qid: r.writer for r in found.collect()}
     assert got == {"q1": _h("C"), "q2": _h("C"), "q3": _h("G"), "q5": _h("A")}
+
+
+def test_tree_at_given_commits(graph, spark):
+    """B renames a file that A added; C brings its name back and deletes another; D is a side branch."""
+    rows = [("A", "old", "A", None, "1"), ("A", "gone", "A", None, "2"), ("B", "new", "R", "old", "1"),
+            ("C", "old", "A", None, "3"), ("C", "gone", "D", None, None), ("C", "new", "T", None, "9"),
+            ("D", "side", "A", None, "4"), ("D", "copy", "R", None, None)]
+    changes = spark.createDataFrame([(_h(c), p, t, o, b, 1) for c, p, t, o, b in rows + rows[:2]],
+                                    SCHEMAS["file_changes"])
+    wanted = spark.createDataFrame([(_h(c),) for c in "ABEDX"] + [(None,)], "commit_hash string")
+    got = ancestry.tree_at_commit(None, changes, graph.commits, wanted).collect()
+    want = {("A", "old", "1"), ("A", "gone", "2"), ("B", "new", "1"), ("B", "gone", "2"),
+            ("E", "old", "3"), ("E", "new", "1"),
+            ("D", "old", "1"), ("D", "gone", "2"), ("D", "side", "4"), ("D", "copy", None)}
+    assert sorted(map(str, ((_h(c), p, b) for c, p, b in want))) == sorted(str(tuple(r)) for r in got)

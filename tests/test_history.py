@@ -17,6 +17,7 @@ CASES = [
     ("author_local_daily_activity", H.author_local_daily_activity_job,
      H.AUTHOR_LOCAL_DAILY_ACTIVITY_SQL),
     ("repo_monthly_commits", H.repo_monthly_commits_job, H.REPO_MONTHLY_COMMITS_SQL),
+    ("author_retention", H.author_retention_job, H.AUTHOR_RETENTION_SQL),
 ]
 
 
