@@ -177,10 +177,10 @@ class CommitGraph:
         depth = self.depths.join(self.roots, "commit_hash")
         key = ["root", "path"]
         bucket = F.floor(F.col("depth") / F.lit(depth_bucket)).alias("bucket")
-        w = (writes.select("path", "node").distinct()
-             .join(depth.select(F.col("commit_hash").alias("node"), "root"), "node"))
-        wdepth = (w.join(depth.select(F.col("commit_hash").alias("node"), "depth"), "node")
-                  .select(*key, "depth").distinct().withColumn("bucket", bucket))
+        w = cut_lineage(writes.select("path", "node").distinct()
+                        .join(depth.withColumnRenamed("commit_hash", "node"), "node"), "writes")
+        wdepth = w.select(*key, "depth").distinct().withColumn("bucket", bucket)
+        w = w.drop("depth")
         q = (queries.select("qid", "start", "path")
              .join(depth.select(F.col("commit_hash").alias("start"), "root", "depth"), "start")
              .withColumn("bucket", bucket))

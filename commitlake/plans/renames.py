@@ -1,86 +1,100 @@
 """Rename lineage: the current name of every file ever added.
 
-A file added at (repository, path) is renamed by the earliest later rename
-whose old path is its current name; that rename's new path is followed the
-same way.  Each rename is linked once to its successor (a join on the
-repository and path, ordered by commit time and hash), and chains are then
-resolved by pointer jumping, so a chain of n renames takes about log2(n)
-rounds of evenly keyed joins.
+A rename or deletion concerns the file that its commit found under the old name.
+That is the file which the nearest earlier commit on the first-parent chain put
+there by adding or renaming it, whatever the clocks said.  If the chain never held
+the name, the file came with a merge and is looked for in all merged history.
+Every rename thus has one source, and chains of renames are resolved by pointer
+jumping: n renames take about log2(n) rounds of evenly keyed joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from commitlake.operators.graph import CommitGraph
 from commitlake.plans.changes import changes_with_commit
+from commitlake.plans.jobs import job_of
 from commitlake.session import cut_lineage
-from commitlake.sources import read_export
 
 
-def _next_rename(events: DataFrame, renames: DataFrame) -> DataFrame:
-    """For each event (repo_id, name, at, commit_hash, eid): the earliest later rename of name."""
-    r = renames.select(F.col("repo_id"), F.col("old_path").alias("name"),
-                       F.col("at").alias("r_at"), F.col("commit_hash").alias("r_commit"),
-                       F.col("eid").alias("next_eid"))
-    later = (F.col("r_at") > F.col("at")) | ((F.col("r_at") == F.col("at"))
-                                              & (F.col("r_commit") > F.col("commit_hash")))
-    return (events.join(r, ["repo_id", "name"]).where(later)
-            .groupBy("eid").agg(F.min(F.struct("r_at", "r_commit", "next_eid")).alias("n"))
-            .select("eid", F.col("n.next_eid").alias("next_eid")))
+def _file_id(commit: str, path: str):
+    return F.concat_ws("\u0000", commit, path)
+
+
+def _sources(moves: DataFrame, writes: DataFrame, graph: CommitGraph) -> DataFrame:
+    """(qid, source): the commit that gave each moved file the name it had before.
+
+    ``moves`` has qid, commit_hash and name (before the move), ``writes`` path and
+    node for every commit that gave or took away a name.
+    """
+    parents = graph.edges.select("commit_hash", "idx", F.col("parent").alias("start"))
+    first = moves.join(parents.where("idx = 0"), "commit_hash").select(
+        "qid", "start", F.col("name").alias("path"))
+    found = cut_lineage(graph.nearest_writer(first, writes), "rename-sources")
+    left = cut_lineage(moves.join(found, "qid", "left_anti")
+                       .join(writes.select(F.col("path").alias("name")), "name", "left_semi")
+                       .join(parents, "commit_hash").where("start IS NOT NULL")
+                       .select("qid", "name", F.col("start").alias("node")), "rename-sources")
+    if left.isEmpty():
+        return found.withColumnRenamed("writer", "source")
+    merged = (graph.reachable(left, ["qid", "name"])
+              .join(writes.withColumnRenamed("path", "name"), ["name", "node"])
+              .join(graph.generations.withColumnRenamed("commit_hash", "node"), "node")
+              .groupBy("qid").agg(F.max(F.struct("gen", "node")).alias("last"))
+              .select("qid", F.col("last.node").alias("writer")))
+    return found.unionByName(merged).withColumnRenamed("writer", "source")
 
 
 def rename_lineage(changes: DataFrame, commits: DataFrame) -> DataFrame:
-    """One row per added file: its current path, renames followed, and whether it is gone."""
-    ch = changes_with_commit(changes, commits).withColumnRenamed("committed_at", "at")
-    renames = (ch.where((F.col("change_type") == "R") & F.col("old_path").isNotNull())
-               .select("repo_id", "commit_hash", "at", "old_path", F.col("path").alias("new_path"))
-               .withColumn("eid", F.concat_ws("\u0000", "commit_hash", "new_path")))
-    adds = (ch.where(F.col("change_type") == "A")
-            .select("repo_id", "commit_hash", "at", F.col("path").alias("name"))
-            .withColumn("eid", F.concat_ws("\u0000", "commit_hash", "name")))
-    rename_events = renames.select("repo_id", F.col("new_path").alias("name"), "at",
-                                   "commit_hash", "eid")
-    # Pointer state per rename: the last rename reached, renames taken, its time.
-    succ = _next_rename(rename_events, renames)
-    state = (renames.select("eid", F.col("eid").alias("last"), F.col("new_path").alias("name"),
-                            "at", F.lit(0).alias("hops"))
-             .join(succ, "eid", "left"))
-    state = cut_lineage(state, "rename-state")
-    while not state.where(F.col("next_eid").isNotNull()).isEmpty():
+    """One row per added file: its current path, renames followed, and whether it is gone.
+
+    Where branches renamed a file differently, the rename committed last counts.
+    ``deleted`` tells whether any branch deleted the file under its current path.
+    """
+    graph = CommitGraph(commits)
+    ch = cut_lineage(changes_with_commit(changes, commits).select(
+        "repo_id", "commit_hash", "path", "change_type", "old_path",
+        F.col("committed_at").alias("at"), _file_id("commit_hash", "path").alias("eid")), "changes")
+    renames = ch.where((F.col("change_type") == "R") & F.col("old_path").isNotNull())
+    moves = (renames.withColumn("name", F.col("old_path"))
+             .unionByName(ch.where("change_type = 'D'").withColumn("name", F.col("path"))))
+    named = ch.where(F.col("change_type").isin("A", "R", "D")).select("path", "commit_hash")
+    writes = named.union(renames.select("old_path", "commit_hash")).toDF("path", "node").distinct()
+    sources = _sources(moves.select(F.col("eid").alias("qid"), "commit_hash", "name"), writes, graph)
+    moved = cut_lineage(
+        moves.join(sources.withColumnRenamed("qid", "eid"), "eid")
+        .select(_file_id("source", "name").alias("from_eid"), "eid", "at", "change_type"), "moves")
+    after = (moved.where("change_type = 'R'").groupBy(F.col("from_eid").alias("eid"))
+             .agg(F.max(F.struct("at", "eid")).alias("next"))
+             .select("eid", F.col("next.eid").alias("next_eid")))
+
+    # Per name given to a file: the last name reached, renames taken, and what comes next.
+    state = cut_lineage(
+        ch.where(F.col("change_type").isin("A", "R")).join(after, "eid", "left")
+        .select("eid", F.col("eid").alias("last"), F.lit(0).cast("long").alias("hops"), "next_eid"),
+        "rename-state")
+    rounds = renames.count().bit_length()  # enough for one chain of all renames
+    while rounds and not state.where("next_eid IS NOT NULL").isEmpty():
         ahead = state.select(F.col("eid").alias("next_eid"), F.col("last").alias("a_last"),
-                             F.col("name").alias("a_name"), F.col("at").alias("a_at"),
                              F.col("hops").alias("a_hops"), F.col("next_eid").alias("a_next"))
-        moved = state.join(ahead, "next_eid", "left")
-        jumped = F.col("next_eid").isNotNull()
-        state = cut_lineage(moved.select(
-            "eid",
-            F.when(jumped, F.col("a_last")).otherwise(F.col("last")).alias("last"),
-            F.when(jumped, F.col("a_name")).otherwise(F.col("name")).alias("name"),
-            F.when(jumped, F.col("a_at")).otherwise(F.col("at")).alias("at"),
-            F.when(jumped, F.col("hops") + 1 + F.col("a_hops")).otherwise(F.col("hops"))
-            .alias("hops"),
-            F.when(jumped, F.col("a_next")).alias("next_eid")), "rename-state")
-    first = _next_rename(adds, renames).withColumnRenamed("next_eid", "first_eid")
-    final = state.select(F.col("eid").alias("first_eid"), F.col("name").alias("current_path"),
-                         F.col("at").alias("last_renamed_at"), (F.col("hops") + 1).alias("n_renames"))
-    lineage = (adds.join(first, "eid", "left").join(final, "first_eid", "left")
-               .select("repo_id", F.col("name").alias("path"), F.col("commit_hash").alias("added_in"),
-                       F.col("at").alias("added_at"),
-                       F.coalesce("current_path", "name").alias("current_path"),
-                       F.coalesce("n_renames", F.lit(0)).cast("long").alias("n_renames"),
-                       "last_renamed_at"))
-    deletes = (ch.where(F.col("change_type") == "D")
-               .select("repo_id", F.col("path").alias("current_path"), F.col("at").alias("d_at")))
-    since = F.coalesce("last_renamed_at", "added_at")
-    gone = (lineage.join(deletes, ["repo_id", "current_path"])
-            .where(F.col("d_at") > since)
-            .select("repo_id", "added_in", "path").distinct().withColumn("deleted", F.lit(True)))
-    return (lineage.join(gone, ["repo_id", "added_in", "path"], "left")
-            .withColumn("deleted", F.coalesce("deleted", F.lit(False))))
+        state = cut_lineage(state.join(ahead, "next_eid", "left").select(
+            "eid", F.coalesce("a_last", "last").alias("last"),
+            F.when(F.col("a_last").isNull(), F.col("hops"))
+            .otherwise(F.col("hops") + F.col("a_hops") + 1).alias("hops"),
+            F.col("a_next").alias("next_eid")), "rename-state")
+        rounds -= 1
+    names = ch.select(F.col("eid").alias("last"), F.col("path").alias("current_path"),
+                      F.col("at").alias("renamed_at"))
+    gone = (moved.where("change_type = 'D'").select(F.col("from_eid").alias("last")).distinct()
+            .withColumn("deleted", F.lit(True)))
+    return (ch.where("change_type = 'A'").join(state, "eid").join(names, "last")
+            .join(gone, "last", "left")
+            .select("repo_id", "path", F.col("commit_hash").alias("added_in"),
+                    F.col("at").alias("added_at"), "current_path", F.col("hops").alias("n_renames"),
+                    F.when(F.col("hops") > 0, F.col("renamed_at")).alias("last_renamed_at"),
+                    F.coalesce("deleted", F.lit(False)).alias("deleted")))
 
 
-def rename_lineage_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read file_changes and commits under ``data_dir`` and follow every rename."""
-    return rename_lineage(read_export(spark, data_dir, "file_changes"),
-                          read_export(spark, data_dir, "commits"))
+rename_lineage_job = job_of(rename_lineage, "file_changes", "commits")

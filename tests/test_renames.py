@@ -1,32 +1,42 @@
-"""Rename lineage against a plain-Python walk over the same changes."""
+"""Rename lineage on hand-made histories, with the expected names written out."""
 
 from __future__ import annotations
 
-from commitlake.plans.renames import rename_lineage_job
-from tests.compare import duckdb_rows
+import datetime as dt
 
-EVENTS_SQL = """
-WITH c AS (SELECT DISTINCT commit_hash, repo_id, committed_at FROM commits)
-SELECT DISTINCT c.repo_id, fc.commit_hash, c.committed_at, fc.change_type, fc.path, fc.old_path
-FROM file_changes fc JOIN c USING (commit_hash)
-"""
+from commitlake.plans.renames import rename_lineage
+from commitlake.sources import SCHEMAS
 
+# Made-up history for the test: commit -> (parents, day of its clock, changes).
+HISTORY = {
+    "1": ([], 1, [("A", "a"), ("A", "m")]),
+    "2": (["1"], 2, [("D", "a")]),
+    "3": (["2"], 3, [("A", "a")]),
+    "4": (["3"], 1, [("R", "b", "a")]),              # its clock is behind
+    "5": (["4"], 5, [("R", "c", "b"), ("A", "b")]),  # the freed name is used again
+    "6": (["2"], 6, [("A", "side")]),                # a side branch, parallel to 3
+    "7": (["5", "6"], 7, []),
+    "8": (["7"], 8, [("R", "merged", "side")]),      # a file that came with the merge
+    "9": (["2"], 9, [("R", "n", "m")]),              # a parallel branch, never merged
+    "10": (["8"], 10, [("D", "merged"), ("M", "c")]),
+}
 
-def test_rename_lineage_against_python(spark, medium_dir):
-    _, ev = duckdb_rows(EVENTS_SQL, medium_dir)
-    renames = sorted((r, at, c, old, new) for r, c, at, t, new, old in ev if t == "R" and old)
-    expected = {}
-    for repo, commit, at, t, path, _ in ev:
-        if t != "A":
-            continue
-        name, when, who, hops = path, at, commit, 0
-        while True:
-            nxt = [x for x in renames if x[0] == repo and x[3] == name and (x[1], x[2]) > (when, who)]
-            if not nxt:
-                break
-            _, when, who, _, name = min(nxt)
-            hops += 1
-        expected[(repo, commit, path)] = (name, hops)
-    got = {(r.repo_id, r.added_in, r.path): (r.current_path, r.n_renames)
-           for r in rename_lineage_job(spark, medium_dir).collect()}
-    assert got == expected
+
+def test_names_follow_ancestry(spark):
+    at = {day: dt.datetime(2020, 1, day, tzinfo=dt.timezone.utc) for day in range(1, 11)}
+    commits = spark.createDataFrame(
+        [(c, 1, parents, "ann", None, at[day], at[day], 0, "") for c, (parents, day, _) in HISTORY.items()],
+        SCHEMAS["commits"])
+    changes = spark.createDataFrame(
+        [(c, path, kind, *(old or [None]), None, None)
+         for c, (_, _, rows) in HISTORY.items() for kind, path, *old in rows * 2],
+        SCHEMAS["file_changes"])
+    got = {(r.added_in, r.path): (r.current_path, r.n_renames, r.last_renamed_at is not None, r.deleted)
+           for r in rename_lineage(changes, commits).collect()}
+    assert got == {
+        ("1", "a"): ("a", 0, False, True),
+        ("1", "m"): ("n", 1, True, False),
+        ("3", "a"): ("c", 2, True, False),
+        ("5", "b"): ("b", 0, False, False),
+        ("6", "side"): ("merged", 1, True, True),
+    }
