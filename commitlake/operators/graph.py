@@ -19,8 +19,8 @@ spreads evenly across partitions, and chains are covered by pointer jumping:
   one hop over the other parents of merges.  The number of outer rounds is
   the merge nesting depth, not the chain length, and starts that were
   already reached are dropped, since their whole first-parent chain is in.
-* Generation numbers (longest path from a root) are a running maximum along
-  first-parent chains, recomputed while merges raise them.
+* Generation numbers (longest path from a root) come from contracting the
+  graph, see :mod:`commitlake.operators.generations`.
 
 Intermediate results are checkpointed to the shared checkpoint folder every
 round, so lineage stays short and a lost executor costs at most one round.
@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitlake.operators.dedup import distinct_commits
+from commitlake.operators.generations import generation_numbers
 from commitlake.session import bucketed_table, cut_lineage
 
 # Safety bound on jump levels: 2**MAX_LEVELS exceeds any real chain, so a level
@@ -264,57 +265,7 @@ class CommitGraph:
             return starts.select(*key).limit(0)
         return reached
 
-    def _running_max_step(self, val: DataFrame, k: int) -> DataFrame:
-        """Widen each commit's running maximum from 2**k to 2**(k+2) chain commits.
-
-        ``val`` (c, depth, m) holds the maximum over a commit and its next
-        2**k - 1 first-parent ancestors.  The wider window is the union of the
-        windows starting at c and at its ancestors 1, 2 and 3 times 2**k up,
-        so two levels are covered by one plan that reads ``val`` (a written
-        table) four times.  With a single level left, only two windows join.
-        """
-        lk = self.levels[k]
-        look = val.select("c", "m")
-        out = val.join(lk.select("c", F.col("j").alias("a1")), "c", "left")
-        parts = [("a1", "m1")]
-        if k + 1 < len(self.levels):
-            out = (out.join(self.levels[k + 1].select("c", F.col("j").alias("a2")), "c", "left")
-                   .join(lk.select(F.col("c").alias("a2"), F.col("j").alias("a3")), "a2", "left"))
-            parts += [("a2", "m2"), ("a3", "m3")]
-        for node, m in parts:
-            out = out.join(look.select(F.col("c").alias(node), F.col("m").alias(m)), node, "left")
-        best = F.greatest("m", *[F.coalesce(m, "m") for _, m in parts])
-        return out.select("c", "depth", best.alias("m"))
-
     @cached_property
     def generations(self) -> DataFrame:
-        """(commit_hash, generation): 1 + greatest generation of present parents.
-
-        Along a first-parent chain c0, c1, ... the generation is
-        depth(c0) + max_i(bump(c_i) - depth(c_i)), where bump is 1 plus the
-        greatest generation of a commit's other parents (1 if none).  That
-        running maximum is computed with the jump levels; rounds repeat while
-        any generation still rises.  No generation can exceed the number of
-        commits, so those that reach it sit on or below a cycle through merge
-        parents and are left out.
-        """
-        depth = self.depths
-        gen = depth.select("commit_hash", F.col("depth").alias("gen"))
-        above_all = self.commits.count() + 1
-        while True:
-            other = (self.other_parent_edges
-                     .join(gen.withColumnRenamed("commit_hash", "parent"), "parent")
-                     .groupBy("commit_hash").agg((F.max("gen") + 1).alias("bump")))
-            val = (depth.join(other, "commit_hash", "left")
-                   .select(F.col("commit_hash").alias("c"), "depth",
-                           (F.coalesce("bump", F.lit(1)) - F.col("depth")).alias("m")))
-            val = cut_lineage(val, "generation")
-            for k in range(0, len(self.levels), 2):
-                val = cut_lineage(self._running_max_step(val, k), "generation")
-            new_gen = val.select(F.col("c").alias("commit_hash"),
-                                 F.least(F.col("depth") + F.col("m"), F.lit(above_all)).alias("gen"))
-            changed = (new_gen.join(gen.withColumnRenamed("gen", "old"), "commit_hash")
-                       .where(F.col("gen") != F.col("old")))
-            gen = cut_lineage(new_gen, "generation")
-            if changed.isEmpty():
-                return gen.where(F.col("gen") < above_all)
+        """(commit_hash, gen): 1 + greatest generation of present parents, 1 for roots."""
+        return generation_numbers(self.commits, self.edges)

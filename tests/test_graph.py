@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import Row
 
+from commitlake.operators.generations import generation_numbers
 from commitlake.operators.graph import CommitGraph
 from commitlake.plans import ancestry
 from commitlake.sources import SCHEMAS
@@ -45,6 +46,19 @@ def test_depths_and_generations(graph):
     assert _names(graph.generations.collect(), "gen") == GENERATION
 
 
+def test_generations_with_crossing_branches_and_cycles(spark):
+    """Made-up graph: two branches that merge into each other, a cycle and its descendant."""
+    parents = {"a0": [], "b0": ["a0"], "x": ["y", "a0"], "y": ["z"], "z": ["x"], "below": ["x", "b0"],
+               "p": ["q"], "q": ["p"], "twice": ["a0", "a0"]}
+    for i in range(1, 8):
+        parents |= {f"a{i}": [f"a{i - 1}", f"b{i - 1}"], f"b{i}": [f"b{i - 1}", f"a{i}"]}
+    want = {"a0": 1, "b0": 2, "twice": 2} | {f"{s}{i}": 2 * i + (s == "b") + 1 for i in range(1, 8) for s in "ab"}
+    commits = spark.createDataFrame([(c,) for c in parents], "commit_hash string")
+    edges = spark.createDataFrame([(c, p) for c, ps in parents.items() for p in ps],
+                                  "commit_hash string, parent string")
+    assert dict(map(tuple, generation_numbers(commits, edges).collect())) == want
+
+
 def test_reachable_follows_all_present_parents(graph, spark):
     starts = spark.createDataFrame([(c, _h(c)) for c in ("S", "G", "X")], "label string, node string")
     got = {}
