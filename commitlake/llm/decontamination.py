@@ -5,7 +5,9 @@ settles them:
 
 1. Benchmark items are cut into passages.  Terms are weighted by how many of all
    documents hold them, and a randomised singular value decomposition of the
-   passages' TF-IDF rows gives the space in which they are compared.
+   passages' TF-IDF rows gives the space in which they are compared.  A space
+   has a direction for each of its passages, so none loses length in it; many
+   passages are dealt into several spaces.
 2. Every document is read through overlapping windows of the passages' lengths.
    Windows whose cosine with a passage is high enough are candidates.
 3. A candidate is a leak if the longest common subsequence covers nearly the
@@ -17,7 +19,7 @@ from __future__ import annotations
 import functools
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import InitVar, dataclass
 from itertools import repeat
 
 import numpy as np
@@ -87,14 +89,16 @@ def latent_basis(passages: DataFrame, idf: np.ndarray, rank: int, seed: int = 11
 
     ``passages`` has a column ``terms`` of term numbers.  Tasks multiply their
     rows with a random matrix, and once more with the range found so; only
-    matrices of (terms, rank) and (rank, rank) numbers come back.
+    matrices of (terms, rank) and (rank, rank) numbers come back.  Rows have
+    length one, so a passage of common words is spanned as well as any.
     """
     width = rank + 10
 
     def rows(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for terms in batch["terms"]:
             used, times = np.unique(np.asarray(terms, np.int64), return_counts=True)
-            yield used, times * idf[used]
+            row = times * idf[used]
+            yield used, row / np.linalg.norm(row)
 
     def summed(multiply, shape: tuple[int, int]) -> np.ndarray:
         def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -122,28 +126,31 @@ def latent_basis(passages: DataFrame, idf: np.ndarray, rank: int, seed: int = 11
 
 @dataclass
 class Searcher:
-    """Finds the passages of one benchmark block in documents given as term numbers."""
+    """Finds the passages of one latent space in documents given as term numbers."""
 
     passages: list[tuple[int, list[int], int]]  # item_id, terms, words of the answer
     weight: np.ndarray  # squared weight of a term; 0 is any word outside the benchmark
-    latent: np.ndarray  # weighted term vectors, zero for term 0
+    latent: InitVar[np.ndarray]  # weighted term vectors, zero for terms of no passage here
     min_cosine: float
     min_overlap: float
     min_with_answer: float
 
-    def __post_init__(self) -> None:
-        points = np.stack([self.latent[terms].sum(axis=0) for _, terms, _ in self.passages])
+    def __post_init__(self, latent: np.ndarray) -> None:
+        points = np.stack([latent[terms].sum(axis=0) for _, terms, _ in self.passages])
         points /= np.linalg.norm(points, axis=1, keepdims=True) + 1e-12
         size = [next(w for w in WINDOWS if 4 * len(t) <= 3 * w) for _, t, _ in self.passages]
         self.groups = [(w, np.flatnonzero(np.array(size) == w)) for w in sorted(set(size))]
-        self.points = {w: points[rows].T.astype(np.float32) for w, rows in self.groups}
-        self.known = np.where(np.arange(len(self.weight)) > 0, self.weight, 0)
+        # What a term adds to a window's product with each passage of the group.
+        self.adds = {w: latent @ points[rows].T.astype(np.float32) for w, rows in self.groups}
+        used = np.unique(np.concatenate([terms for _, terms, _ in self.passages]))
+        self.known = np.zeros_like(self.weight)
+        self.known[used] = self.weight[used]
 
     def candidates(self, terms: np.ndarray) -> Iterator[tuple[float, int, int, int]]:
         """(cosine, passage, start, length) of windows close to a passage.
 
         A window's cosine cannot exceed the share of its length that lies in
-        benchmark terms, so most windows need no vector.
+        the passages' terms, so most windows need no vector.
         """
         every = np.concatenate([[0], np.cumsum(self.weight[terms])])
         known = np.concatenate([[0], np.cumsum(self.known[terms])])
@@ -156,13 +163,12 @@ class Searcher:
             for i in range(0, len(starts), 64):
                 at = starts[i:i + 64, None] + np.arange(size)
                 inside = np.where(at < len(terms), terms[np.minimum(at, len(terms) - 1)], 0)
-                cosine = self.latent[inside].sum(axis=1) @ self.points[size] / norm[i:i + 64, None]
+                cosine = self.adds[size][inside].sum(axis=1) / norm[i:i + 64, None]
                 for window, column in zip(*np.nonzero(cosine >= self.min_cosine)):
                     yield float(cosine[window, column]), int(rows[column]), int(at[window, 0]), size
 
-    def leaks(self, terms: np.ndarray) -> list[tuple[int, float, float, float, int]]:
-        """(item_id, cosine, overlap, answer_overlap, at_word), the best for each item."""
-        best: dict[int, tuple[int, float, float, float, int]] = {}
+    def add_leaks(self, terms: np.ndarray, best: dict[int, tuple[int, float, float, float, int]]) -> None:
+        """Keep in ``best`` each item's (item_id, cosine, overlap, answer_overlap, at_word)."""
         for cosine, number, start, size in self.candidates(terms):
             item, passage, answer = self.passages[number]
             window = terms[max(0, start - size // 4):start + size + size // 4].tolist()
@@ -172,7 +178,14 @@ class Searcher:
             told = common_words(passage[-answer:], window) / answer if answer else 0.0
             if overlap >= self.min_overlap or told >= self.min_overlap:
                 best[item] = (item, min(cosine, 1.0), overlap, told, start)
-        return list(best.values())
+
+
+def all_leaks(searchers: list[Searcher], terms: np.ndarray) -> list[tuple[int, float, float, float, int]]:
+    """The best leak of each item, whose passages may lie in several spaces."""
+    best: dict[int, tuple[int, float, float, float, int]] = {}
+    for searcher in searchers:
+        searcher.add_leaks(terms, best)
+    return list(best.values())
 
 
 def _block_leaks(docs: DataFrame, items: list[Passage], rank: int, limits: tuple[float, ...]) -> DataFrame:
@@ -208,11 +221,12 @@ def _block_leaks(docs: DataFrame, items: list[Passage], rank: int, limits: tuple
     idf = np.log((numbered.count() + 1) / (held + 1)) + 0.1
     idf[0] = np.median(idf[1:])
     rows = [(p.item_id, [terms[w] for w in p.words], p.answer) for p in items]
-    passages = spark.createDataFrame([(r[1],) for r in rows], "terms array<int>").repartition(4)
-    basis = latent_basis(passages, np.where(np.arange(len(idf)) > 0, idf, 0), min(rank, len(rows)))
-    latent = (basis * idf[:, None]).astype(np.float32)
-    latent[0] = 0
-    searcher = spark.sparkContext.broadcast(Searcher(rows, idf ** 2, latent, *limits))
+    searchers = []
+    for part in (rows[at:at + rank] for at in range(0, len(rows), rank)):
+        passages = spark.createDataFrame([(r[1],) for r in part], "terms array<int>").repartition(4)
+        latent = (latent_basis(passages, idf, len(part)) * idf[:, None]).astype(np.float32)
+        searchers.append(Searcher(part, idf ** 2, latent, *limits))
+    shared_searchers = spark.sparkContext.broadcast(searchers)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("cosine", pa.float64()),
@@ -221,7 +235,7 @@ def _block_leaks(docs: DataFrame, items: list[Passage], rank: int, limits: tuple
         for batch in batches:
             leaks = [dict(zip(schema.names, (doc, *leak)))
                      for doc, row in zip(*(c.to_pylist() for c in batch.columns)) if row
-                     for leak in searcher.value.leaks(np.frombuffer(row, kind).astype(np.int64))]
+                     for leak in all_leaks(shared_searchers.value, np.frombuffer(row, kind).astype(np.int64))]
             yield pa.RecordBatch.from_pylist(leaks, schema)
 
     return numbered.mapInArrow(search, LEAKS)
@@ -240,7 +254,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 256, min_
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  Null and empty
     texts hold nothing and items of fewer than five words are ignored.  The
     benchmark is the query set: blocks of BLOCK_ITEMS items are held in memory
-    and each is searched in all whole documents.
+    and each is searched in all whole documents.  ``rank`` is the number of
+    passages that share a latent space, and of its directions.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL")

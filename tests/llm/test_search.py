@@ -42,6 +42,15 @@ def test_leaks_are_found_word_for_word_and_reworded(spark):
     assert decontamination.benchmark_leaks(documents(spark, []), table).count() == 0
 
 
+def test_every_item_of_a_large_benchmark_is_found(spark):
+    rng = random.Random(3)
+    items = [sentence(rng, rng.randint(20, 60)) for _ in range(1100)]
+    rows = [(i, " ".join(sentence(rng, 60) + item + sentence(rng, 60)), "") for i, item in enumerate(items)]
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    got = decontamination.benchmark_leaks(documents(spark, rows), table).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(i, i) for i in range(1100)]
+
+
 @given(st.lists(st.integers(0, 5), min_size=1, max_size=30), st.lists(st.integers(0, 5), max_size=30))
 def test_common_words_is_the_longest_common_subsequence(a, b):
     table = np.zeros((len(a) + 1, len(b) + 1), int)
