@@ -63,6 +63,32 @@ def passages_of(item_id: int, text: str) -> list[Passage]:
             for p in parts if len(p) >= LEAST_WORDS]
 
 
+def window_size(words: int) -> int:
+    """Words of the windows in which a passage of ``words`` words is searched."""
+    return next(w for w in WINDOWS if 4 * words <= 3 * w)
+
+
+def telling_weights(idf: np.ndarray, passages: list[list[int]], min_cosine: float,
+                    min_overlap: float) -> np.ndarray:
+    """Weights with which each passage stands out from whatever surrounds it.
+
+    Copies of a passage make its words frequent and so light that the words
+    around a copy hide it.  The rarest words of such a passage are raised to the
+    highest weight, until a window with ``min_overlap`` of the passage's weight
+    reaches ``min_cosine`` among words of the highest weight.
+    """
+    idf, top = idf.copy(), idf.max()
+    share = min_cosine ** 2 / (min_overlap ** 2 - min_overlap * min_cosine ** 2)
+    for terms in passages:
+        around = window_size(len(terms)) - min_overlap * len(terms)
+        needed = min(share * around, len(terms)) * top ** 2
+        for term in sorted(set(terms), key=lambda t: (-idf[t], t)):
+            if (idf[terms] ** 2).sum() >= needed:
+                break
+            idf[term] = top
+    return idf
+
+
 def common_words(passage: list[int], window: list[int]) -> int:
     """Bits of the passage's words in a longest common subsequence with the window.
 
@@ -138,7 +164,7 @@ class Searcher:
     def __post_init__(self, latent: np.ndarray) -> None:
         points = np.stack([latent[terms].sum(axis=0) for _, terms, _ in self.passages])
         points /= np.linalg.norm(points, axis=1, keepdims=True) + 1e-12
-        size = [next(w for w in WINDOWS if 4 * len(t) <= 3 * w) for _, t, _ in self.passages]
+        size = [window_size(len(t)) for _, t, _ in self.passages]
         self.groups = [(w, np.flatnonzero(np.array(size) == w)) for w in sorted(set(size))]
         # What a term adds to a window's product with each passage of the group.
         self.adds = {w: latent @ points[rows].T.astype(np.float32) for w, rows in self.groups}
@@ -221,6 +247,7 @@ def _block_leaks(docs: DataFrame, items: list[Passage], rank: int, limits: tuple
     idf = np.log((numbered.count() + 1) / (held + 1)) + 0.1
     idf[0] = np.median(idf[1:])
     rows = [(p.item_id, [terms[w] for w in p.words], p.answer) for p in items]
+    idf = telling_weights(idf, [terms for _, terms, _ in rows], *limits[:2])
     searchers = []
     for part in (rows[at:at + rank] for at in range(0, len(rows), rank)):
         passages = spark.createDataFrame([(r[1],) for r in part], "terms array<int>").repartition(4)

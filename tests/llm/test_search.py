@@ -51,6 +51,16 @@ def test_every_item_of_a_large_benchmark_is_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in got) == [(i, i) for i in range(1100)]
 
 
+def test_a_passage_that_a_third_of_the_documents_hold_is_found(spark):
+    rng = random.Random(4)
+    items = [[f"i{i}x{j}" for j in range(25)] for i in range(30)]
+    rows = [(d, " ".join(sentence(rng, 100) + (items[0] if d % 3 == 0 else []) + sentence(rng, 100)), "")
+            for d in range(600)]
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    got = decontamination.benchmark_leaks(documents(spark, rows), table).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(d, 0) for d in range(0, 600, 3)]
+
+
 @given(st.lists(st.integers(0, 5), min_size=1, max_size=30), st.lists(st.integers(0, 5), max_size=30))
 def test_common_words_is_the_longest_common_subsequence(a, b):
     table = np.zeros((len(a) + 1, len(b) + 1), int)
