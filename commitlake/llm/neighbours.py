@@ -107,7 +107,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tree
 
     Both tables have vec_id and embedding; a query never finds its own id.
     Nulls, zero vectors and those with null or non-finite components take no
-    part.  Among equal scores the smaller vec_id comes first.  ``visited`` is the
+    part, and repeated rows count once.  Among equal scores the smaller vec_id comes first.  ``visited`` is the
     number of leaves a query reaches as a share of one tree's leaves: near 1
     suits vectors without any structure, far less does for clustered ones.
 
@@ -127,7 +127,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tree
 
     spark = vectors.sparkSession
     same = Window.partitionBy("embedding").orderBy("vec_id")
-    indexed = cut_lineage(usable(vectors).withColumn("copy", F.row_number().over(same))
+    indexed = cut_lineage(usable(vectors).distinct().withColumn("copy", F.row_number().over(same))
                           .where(F.col("copy") <= k + 1).drop("copy"), "vectors")
     squares = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x)
     rows, norm = indexed.agg(F.count("*"), F.sqrt(F.max(squares))).first()

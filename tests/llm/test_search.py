@@ -96,3 +96,17 @@ def test_neighbours(spark, monkeypatch, query_rows):
     assert neighbours.nearest_neighbours(table.where("false"), table.where("false")).count() == 0
     few = table.where("vec_id < 3")
     assert neighbours.nearest_neighbours(few, few).count() == 6
+
+
+def test_a_row_repeated_often_hides_no_neighbours(spark):
+    vectors = np.random.default_rng(7).standard_normal((60, 8))
+    vectors[1:4] = vectors[0]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows + [rows[0]] * 30, "vec_id long, embedding array<double>")
+    near: dict[int, list] = {}
+    for r in neighbours.nearest_neighbours(table, table.where("vec_id IN (2, 9)"), k=5).collect():
+        near.setdefault(r.query_id, []).append((r["rank"], r.vec_id))
+    for query in (2, 9):
+        score = np.round(vectors @ vectors[query], 9)
+        best = [int(i) for i in np.lexsort((np.arange(60), -score)) if i != query][:5]
+        assert sorted(near[query]) == list(enumerate(best, 1))
