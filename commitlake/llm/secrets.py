@@ -24,12 +24,23 @@ PATTERNS = {
 }
 
 WINDOW = 20
+CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 # Character class: (characters, least entropy in bits of a window that looks random).
+# Of random windows about one in 200 stays below the limit.  Only strings with signs
+# must reach more, as dated names and paths come close to random ones.
 CLASSES = {
-    "hex": ("0123456789abcdef", 3.0),
+    "hex": ("0123456789abcdef", 2.8),
+    "one_case": ("0123456789abcdefghijklmnopqrstuvwxyz", 3.3),
+    "letters": ("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", 3.55),
     "base64": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=", 3.9),
 }
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+# The runs of a candidate that are measured as each class.
+RUNS = {
+    "hex": r"[0-9a-f]{20,}|[0-9A-F]{20,}",
+    "one_case": r"[0-9a-z]{20,}|[0-9A-Z]{20,}",
+    "letters": r"[0-9A-Za-z]{20,}",
+    "base64": CANDIDATE,
+}
 # Strings that are evenly spread and yet no secrets: plain words and names joined
 # by signs, paths, numbers, UUIDs and documentation examples.
 # Possessive repeats keep the test linear in the string's length.
@@ -113,19 +124,28 @@ def random_stretch(string: Column, characters: str, least: float) -> Column:
 
 
 def entropy_spans(text: Column) -> Column:
-    """Evenly spread stretches of long key-like strings that are not on the allow-list."""
+    """Evenly spread stretches of long key-like strings that are not on the allow-list.
+
+    Each run of a string is measured as the class of its characters, so a prefix
+    or another case does not hide a key.  A string gives one span at most.
+    """
     rank = len(PATTERNS)
     doubtful = F.filter(_matches(text, CANDIDATE), lambda m: ~m["match"].rlike(ALLOWED))
 
-    def stretch(m: Column) -> Column:
-        found = {name: random_stretch(m["match"], *rule) for name, rule in CLASSES.items()}
-        is_hex = m["match"].rlike("^[0-9a-f]+$")
-        return F.struct(m["start"].alias("start"),
-                        F.when(is_hex, found["hex"]).otherwise(found["base64"]).alias("reach"))
-
-    random = F.filter(F.transform(doubtful, stretch), lambda s: s["reach"]["first"] >= 0)
-    spans = F.transform(random, lambda s: _span("entropy", rank, s["start"] + s["reach"]["first"],
-                                                s["start"] + s["reach"]["last"]))
+    def reaches(string: Column, name: str) -> Column:
+        characters, least = CLASSES[name]
+        plain = F.lower if characters == characters.lower() else lambda run: run
+        runs = F.filter(_matches(string, RUNS[name]), lambda r: ~r["match"].rlike(ALLOWED))
+        found = F.transform(runs, lambda r: F.struct(r["start"].alias("at"), random_stretch(
+            plain(r["match"]), characters, least).alias("reach")))
+        return F.transform(F.filter(found, lambda r: r["reach"]["first"] >= 0), lambda r: F.struct(
+            (r["at"] + r["reach"]["first"]).alias("first"), (r["at"] + r["reach"]["last"]).alias("last")))
+
+    found = F.transform(doubtful, lambda m: F.struct(m["start"].alias("start"), F.concat(
+        *(reaches(m["match"], name) for name in CLASSES)).alias("reaches")))
+    spans = F.transform(F.filter(found, lambda s: F.size(s["reaches"]) > 0), lambda s: _span(
+        "entropy", rank, s["start"] + F.array_min(s["reaches"]["first"]),
+        s["start"] + F.array_max(s["reaches"]["last"])))
     return F.when(text.rlike(CANDIDATE), spans).otherwise(F.array().cast(SPAN))
 
 
