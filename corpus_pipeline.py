@@ -16,6 +16,7 @@ from commitlake.llm.tables import read_table, tokenizer_file
 from commitlake.session import cut_lineage
 
 TOXIC_FROM = 0.3
+ROW = "numbered_row"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,15 +30,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near copies keep the document with the smallest doc_id."""
-    groups = simhash.near_duplicates(docs, shingle=3)
-    return _without(docs, groups.where("doc_id <> component_id"))
+    """Of each group of near copies keep one row, of the smallest doc_id if any has one."""
+    rows = _numbered(docs)
+    groups = simhash.near_duplicates(_by_row(rows), shingle=3).withColumnRenamed("doc_id", ROW)
+    members = cut_lineage(groups.join(rows.select(ROW, "doc_id"), ROW), "members")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW}")
+    return _without(rows, members.join(kept, ROW, "left_anti"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove documents that hold a benchmark item, also a reworded one."""
-    leaks = decontamination.benchmark_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    return _without(docs, leaks)
+    rows = _numbered(docs)
+    leaks = decontamination.benchmark_leaks(_by_row(rows), read_table(spark, data_dir, "benchmark"))
+    return _without(rows, leaks.withColumnRenamed("doc_id", ROW))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -65,9 +71,22 @@ STAGES = [
 ]
 
 
-def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not among ``found``; those without an id stay."""
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The rows with an id of their own, as a doc_id may be missing or repeated.
+
+    They are written once, so that every later reading sees the same ids.
+    """
+    return cut_lineage(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """Texts named by their row's id."""
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _without(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """The numbered rows that are not among ``found``, without their numbers."""
+    return rows.join(found.select(ROW).distinct(), ROW, "left_anti").drop(ROW)
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:

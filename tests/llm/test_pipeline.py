@@ -37,3 +37,18 @@ def test_stages(spark, tmp_path):
     assert "hunter2" not in kept["secret scan"][80].text and "[secret]" in kept["secret scan"][80].text
     assert kept["secret scan"][80].n_chars == len(kept["secret scan"][80].text)
     assert {r.doc_id for r in docs.collect()} == left
+
+
+def test_rows_with_repeated_or_missing_ids(spark, tmp_path):
+    rng = random.Random(9)
+    text = lambda n: " ".join(f"w{rng.randrange(4000)}" for _ in range(n))
+    again, copy, unnamed, leak = text(300), text(300), text(300), text(30)
+    rows = [(1, again)] * 3 + [(None, copy), (7, copy), (None, copy)] + [(None, unnamed)] * 2
+    rows += [(None, f"{text(50)} {leak} {text(50)}"), (9, text(200))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, docs.collect()), key=str) == sorted(
+        [(1, again), (7, copy), (None, unnamed), *rows[-2:]], key=str)
+    docs = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, docs.collect()), key=str) == sorted([(1, again), (7, copy), (None, unnamed), rows[-1]], key=str)
