@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlake.llm import (decontamination, neighbours, packing, quality, secrets, sequences,
-                            sharding, simhash, token_counts, toxicity)
+from commitlake.llm import (alignment, decontamination, manifest, neighbours, packing, pieces,
+                            quality, secrets, sequences, sharding, simhash, token_counts,
+                            toxicity)
 from commitlake.llm.labelled import fold_of
 from commitlake.llm.tables import read_table, tokenizer_file
 
@@ -90,3 +91,34 @@ def document_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that occur in documents, word for word or reworded."""
     return decontamination.benchmark_leaks(read_table(spark, data_dir, "documents"),
                                            read_table(spark, data_dir, "benchmark"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle tree over all documents and each document's proof.
+
+    To show that changes are noticed, about a seventh of the documents is presented with one
+    character more than recorded.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    first, last = [F.col(c) for c in ("doc_id", "source", "lang")], F.col("text")
+    recorded = manifest.row_digest(*first, F.col("n_chars"), last)
+    changed = manifest.row_digest(*first, F.col("n_chars") + 1, last)
+    return manifest.audit(docs.select(
+        F.col("lang").alias("group"), F.col("doc_id").cast("long"), recorded.alias("leaf"),
+        F.when(fold_of(F.col("doc_id"), 7) == 0, changed).otherwise(recorded).alias("presented")))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with its begin and end marks and decode it again; as digests."""
+    found = pieces.encode_and_decode(read_table(spark, data_dir, "documents"),
+                                     tokenizer_file("piece_bpe_32k.model"))
+    return found.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align a byte-level and a piece vocabulary over all documents."""
+    return alignment.align_documents(read_table(spark, data_dir, "documents"),
+                                     tokenizer_file("byte_bpe_50k.json"),
+                                     tokenizer_file("piece_bpe_32k.model"))
