@@ -11,14 +11,9 @@ spreads evenly across partitions, and chains are covered by pointer jumping:
   k+1 is level k joined with itself, so the table is built in about
   log2(longest chain) joins.
 * The ancestor n hops up a first-parent chain is found by binary lifting,
-  one join per level; the nearest ancestor that wrote a path is searched
-  over that path's write depths with it, never by listing chains.
-* A chain's segment "start and its next 2**L - 1 ancestors" is enumerated
-  by splitting it in halves L times (used for reachability).
-* Reachability through all parents alternates full first-parent chains with
-  one hop over the other parents of merges.  The number of outer rounds is
-  the merge nesting depth, not the chain length, and starts that were
-  already reached are dropped, since their whole first-parent chain is in.
+  one join per level.
+* Histories through all parents are followed along whole chains, see
+  :mod:`commitlake.operators.chains`.
 * Generation numbers (longest path from a root) come from contracting the
   graph, see :mod:`commitlake.operators.generations`.
 
@@ -30,12 +25,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.operators.dedup import distinct_commits
 from commitlake.operators.generations import generation_numbers
-from commitlake.session import bucketed_table, cut_lineage
+from commitlake.session import cut_lineage
 
 # Safety bound on jump levels: 2**MAX_LEVELS exceeds any real chain, so a level
 # still non-empty at this point can only come from a cycle of first parents.
@@ -61,12 +56,6 @@ class CommitGraph:
                                 F.posexplode("parent_hashes").alias("idx", "parent"))
         return cut_lineage(e.join(known, "parent").dropDuplicates(["commit_hash", "idx"]), "edges")
 
-    @cached_property
-    def other_parent_edges(self) -> DataFrame:
-        """Edges to parents after the first (the merged-in side of a merge)."""
-        return (self.edges.where(F.col("idx") > 0)
-                .select("commit_hash", "parent").dropDuplicates())
-
     @cached_property
     def levels(self) -> list[DataFrame]:
         """``levels[k]``: (c, j) where j is the 2**k-th first-parent ancestor of c."""
@@ -107,23 +96,6 @@ class CommitGraph:
         state = state.select(F.col("c").alias("commit_hash"), "depth")
         return cut_lineage(state.join(self.cyclic, "commit_hash", "left_anti"), "depths")
 
-    def _split(self, seg: DataFrame, k: int, label: list[str], with_dist: bool) -> DataFrame:
-        """Halve every segment of 2**(k+1) commits: keep its start, add the 2**k-th ancestor.
-
-        One left join per level, each row exploding into itself and (when it
-        exists) its ancestor, so the previous level is read once.
-        """
-        lv = self.levels[k].select(F.col("c").alias("node"), "j")
-        fields = [F.col("node").alias("node")]
-        far = [F.col("j").alias("node")]
-        if with_dist:
-            fields.append(F.col("dist"))
-            far.append((F.col("dist") + F.lit(1 << k)).alias("dist"))
-        both = F.array(F.struct(*fields), F.when(F.col("j").isNotNull(), F.struct(*far)))
-        return (seg.join(lv, "node", "left")
-                .select(*label, F.explode(F.filter(both, lambda x: x.isNotNull())).alias("s"))
-                .select(*label, "s.*"))
-
     @cached_property
     def roots(self) -> DataFrame:
         """(commit_hash, root): the first commit of each commit's first-parent chain.
@@ -154,117 +126,6 @@ class CommitGraph:
         too_far = F.shiftright(F.col(steps), len(self.levels)) > 0
         return cur.select(*cols, F.when(too_far, None).otherwise(F.col("_x")).alias(out))
 
-    def nearest_writer(self, queries: DataFrame, writes: DataFrame,
-                       per_round: int = 8, depth_bucket: int = 4096) -> DataFrame:
-        """For each query, the nearest first-parent ancestor-or-self that wrote a path.
-
-        ``queries``: qid, start (commit), path.  ``writes``: path, node
-        (commits that wrote that path).  Returns qid, writer.  Both are keyed
-        by (chain root, path), since only commits sharing a first-parent root
-        can be ancestors of one another along first parents.
-
-        Each path's distinct write depths get a dense index, and each query
-        the index of the deepest write not deeper than its start.  Both are
-        ordered within depth buckets of ``depth_bucket`` (so a path written
-        at every depth is never ordered in one task), plus an offset per
-        bucket from a table with one row per (root, path, bucket).  Each
-        round then checks a window of candidate depths (``per_round`` at
-        first, doubling every round): the start's ancestor at that depth
-        (binary lifting) must be a writer of the path.  Unresolved queries
-        move their window further back, so every candidate is eventually
-        checked and the answer is exact, in about log2(candidates skipped)
-        rounds.
-        """
-        depth = self.depths.join(self.roots, "commit_hash")
-        key = ["root", "path"]
-        bucket = F.floor(F.col("depth") / F.lit(depth_bucket)).alias("bucket")
-        w = cut_lineage(writes.select("path", "node").distinct()
-                        .join(depth.withColumnRenamed("commit_hash", "node"), "node"), "writes")
-        wdepth = w.select(*key, "depth").distinct().withColumn("bucket", bucket)
-        w = w.drop("depth")
-        q = (queries.select("qid", "start", "path")
-             .join(depth.select(F.col("commit_hash").alias("start"), "root", "depth"), "start")
-             .withColumn("bucket", bucket))
-        per_bucket = (wdepth.groupBy(*key, "bucket").agg(F.count(F.lit(1)).alias("n"))
-                      .unionByName(q.select(*key, "bucket", F.lit(0).cast("long").alias("n")))
-                      .groupBy(*key, "bucket").agg(F.sum("n").alias("n")))
-        offsets = per_bucket.select(*key, "bucket", (F.sum("n").over(
-            Window.partitionBy(*key).orderBy("bucket")) - F.col("n")).alias("offset"))
-        wd = cut_lineage(
-            wdepth.withColumn("local", F.row_number().over(
-                Window.partitionBy(*key, "bucket").orderBy("depth")))
-            .join(offsets, [*key, "bucket"])
-            .select(*key, "depth", (F.col("offset") + F.col("local")).alias("idx")),
-            "write-depths")
-        both = (wd.withColumn("bucket", bucket)
-                .select(*key, "bucket", "depth", "idx", F.lit(None).cast("string").alias("qid"),
-                        F.lit(None).cast("string").alias("start"))
-                .unionByName(q.select(*key, "bucket", "depth", F.lit(None).cast("long").alias("idx"),
-                                      "qid", "start")))
-        asof = Window.partitionBy(*key, "bucket").orderBy(
-            "depth", F.col("qid").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
-        located = (both.withColumn("in_bucket", F.last("idx", ignorenulls=True).over(asof))
-                   .where(F.col("qid").isNotNull())
-                   .join(offsets, [*key, "bucket"]))
-        pending = cut_lineage(
-            located.withColumn("top", F.coalesce("in_bucket", "offset"))
-            .where(F.col("top") >= 1)
-            .select("qid", *key, "start", F.col("depth").alias("d0"), "top"),
-            "writer-search")
-        found = None
-        width = per_round
-        while not pending.isEmpty():
-            cand = (pending.withColumn("idx", F.explode(F.sequence(
-                F.greatest(F.col("top") - width + 1, F.lit(1)), F.col("top"))))
-                .join(wd, ["root", "path", "idx"])
-                .withColumn("steps", F.col("d0") - F.col("depth")))
-            cand = self.ancestor_at(cand, "start", "steps", "writer")
-            hits = (cand.join(w.withColumnRenamed("node", "writer"), ["root", "path", "writer"])
-                    .groupBy("qid").agg(F.max(F.struct("depth", "writer")).alias("best"))
-                    .select("qid", F.col("best.writer").alias("writer")))
-            hits = cut_lineage(hits, "writers")
-            found = hits if found is None else found.unionByName(hits)
-            pending = cut_lineage(
-                pending.join(hits, "qid", "left_anti")
-                .withColumn("top", F.col("top") - width).where(F.col("top") >= 1),
-                "writer-search")
-            width *= 2
-        if found is None:
-            return queries.select("qid", F.col("start").alias("writer")).limit(0)
-        return found
-
-    def reachable(self, starts: DataFrame, label: list[str]) -> DataFrame:
-        """Distinct (label, node) for every commit reachable from each start.
-
-        Follows all parents present in the export; the start is included when
-        it is present itself.  Each round expands whole first-parent chains
-        (dropping segments whose start is already reached: its chain is in
-        too) and then steps once over the other parents of merges.  The
-        reached set is rewritten once per round as a table bucketed by
-        (label, node), so the anti-join at every jump level shuffles only the
-        new segments, never the reached set.
-        """
-        key = [*label, "node"]
-        known = self.commits.select(F.col("commit_hash").alias("node"))
-        frontier = starts.select(*key).join(known, "node").distinct()
-        reached = None
-        while not frontier.isEmpty():
-            seg = frontier
-            for k in range(len(self.levels) - 1, -1, -1):
-                seg = self._split(seg, k, label, with_dist=False).distinct()
-                if reached is not None:
-                    seg = seg.join(reached, key, "left_anti")
-            seg = cut_lineage(seg, "reached")
-            grown = seg if reached is None else reached.unionByName(seg)
-            reached = bucketed_table(grown, "reached", key)
-            merged_in = (seg.join(self.other_parent_edges.withColumnRenamed("commit_hash", "node"),
-                                  "node")
-                         .select(*label, F.col("parent").alias("node")).distinct())
-            frontier = merged_in.join(reached, key, "left_anti")
-        if reached is None:
-            return starts.select(*key).limit(0)
-        return reached
-
     @cached_property
     def generations(self) -> DataFrame:
         """(commit_hash, gen): 1 + greatest generation of present parents, 1 for roots."""

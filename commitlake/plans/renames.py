@@ -3,7 +3,8 @@
 A rename or deletion concerns the file that its commit found under the old name.
 That is the file which the nearest earlier commit on the first-parent chain put
 there by adding or renaming it, whatever the clocks said.  If the chain never held
-the name, the file came with a merge and is looked for in all merged history.
+the name, or had given it up, the file came with a merge and is looked for in merged
+history, without what the chain had before it gave up the name.
 Every rename thus has one source, and chains of renames are resolved by pointer
 jumping: n renames take about log2(n) rounds of evenly keyed joins.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from commitlake.operators.chains import ChainIndex
 from commitlake.operators.graph import CommitGraph
 from commitlake.plans.changes import changes_with_commit
 from commitlake.plans.jobs import job_of
@@ -26,25 +28,19 @@ def _file_id(commit: str, path: str):
 def _sources(moves: DataFrame, writes: DataFrame, graph: CommitGraph) -> DataFrame:
     """(qid, source): the commit that gave each moved file the name it had before.
 
-    ``moves`` has qid, commit_hash and name (before the move), ``writes`` path and
-    node for every commit that gave or took away a name.
+    ``moves`` has qid, commit_hash and name (before the move), ``writes`` path, node and
+    gives for every commit that gave a name or took it away.
     """
-    parents = graph.edges.select("commit_hash", "idx", F.col("parent").alias("start"))
-    first = moves.join(parents.where("idx = 0"), "commit_hash").select(
-        "qid", "start", F.col("name").alias("path"))
-    found = cut_lineage(graph.nearest_writer(first, writes), "rename-sources")
-    left = cut_lineage(moves.join(found, "qid", "left_anti")
-                       .join(writes.select(F.col("path").alias("name")), "name", "left_semi")
-                       .join(parents, "commit_hash").where("start IS NOT NULL")
-                       .select("qid", "name", F.col("start").alias("node")), "rename-sources")
-    if left.isEmpty():
-        return found.withColumnRenamed("writer", "source")
-    merged = (graph.reachable(left, ["qid", "name"])
-              .join(writes.withColumnRenamed("path", "name"), ["name", "node"])
-              .join(graph.generations.withColumnRenamed("commit_hash", "node"), "node")
-              .groupBy("qid").agg(F.max(F.struct("gen", "node")).alias("last"))
-              .select("qid", F.col("last.node").alias("writer")))
-    return found.unionByName(merged).withColumnRenamed("writer", "source")
+    parent = graph.edges.where("idx = 0").select("commit_hash", F.col("parent").alias("start"))
+    asked = moves.join(parent, "commit_hash").select("qid", "start", F.col("name").alias("path"))
+    chains = ChainIndex(graph)
+    nearest = chains.nearest_writer(asked, writes.select("path", "node")).withColumnRenamed("writer", "node")
+    near = cut_lineage(asked.join(nearest, "qid", "left").join(writes, ["path", "node"], "left"),
+                       "rename-sources")
+    merged = chains.last_merged_writer(
+        near.where("NOT coalesce(gives, false)").select("qid", "start", "path", F.col("node").alias("after")),
+        writes.where("gives").select("path", "node"))
+    return near.where("gives").select("qid", F.col("node").alias("source")).union(merged)
 
 
 def rename_lineage(changes: DataFrame, commits: DataFrame) -> DataFrame:
@@ -60,8 +56,10 @@ def rename_lineage(changes: DataFrame, commits: DataFrame) -> DataFrame:
     renames = ch.where((F.col("change_type") == "R") & F.col("old_path").isNotNull())
     moves = (renames.withColumn("name", F.col("old_path"))
              .unionByName(ch.where("change_type = 'D'").withColumn("name", F.col("path"))))
-    named = ch.where(F.col("change_type").isin("A", "R", "D")).select("path", "commit_hash")
-    writes = named.union(renames.select("old_path", "commit_hash")).toDF("path", "node").distinct()
+    given = F.col("change_type") != "D"
+    named = ch.where(F.col("change_type").isin("A", "R", "D")).select("path", "commit_hash", given)
+    writes = (named.union(renames.select("old_path", "commit_hash", F.lit(False))).toDF("path", "node", "gives")
+              .groupBy("path", "node").agg(F.max("gives").alias("gives")))
     sources = _sources(moves.select(F.col("eid").alias("qid"), "commit_hash", "name"), writes, graph)
     moved = cut_lineage(
         moves.join(sources.withColumnRenamed("qid", "eid"), "eid")

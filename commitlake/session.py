@@ -74,18 +74,3 @@ def cut_lineage(df: DataFrame, name: str = "step") -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def bucketed_table(df: DataFrame, name: str, keys: list[str]) -> DataFrame:
-    """Write ``df`` bucketed by ``keys`` under the checkpoint folder and read it back.
-
-    Joins on exactly ``keys`` then shuffle only the other side: the table is
-    already hash-partitioned into ``spark.sql.shuffle.partitions`` buckets.
-    The table is registered in the session catalog under a fresh name.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    table = f"commitlake_{name.replace('-', '_')}_{uuid.uuid4().hex}"
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.write.bucketBy(n, *keys).sortBy(*keys).option("path", path).saveAsTable(table)
-    return spark.table(table)

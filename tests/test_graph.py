@@ -4,10 +4,14 @@ absent parent, a second root and repeated rows."""
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
+from commitlake.operators import chains as chains_module
+from commitlake.operators.chains import ChainIndex
 from commitlake.operators.generations import generation_numbers
 from commitlake.operators.graph import CommitGraph
 from commitlake.plans import ancestry
@@ -59,13 +63,66 @@ def test_generations_with_crossing_branches_and_cycles(spark):
     assert dict(map(tuple, generation_numbers(commits, edges).collect())) == want
 
 
-def test_reachable_follows_all_present_parents(graph, spark):
-    starts = spark.createDataFrame([(c, _h(c)) for c in ("S", "G", "X")], "label string, node string")
+def _reached(start: str, parents: dict) -> set[str]:
+    seen, todo = set(), [start]
+    while todo:
+        if (c := todo.pop()) in parents and c not in seen:
+            seen.add(c)
+            todo += parents[c]
+    return seen
+
+
+def test_histories_follow_all_present_parents(graph, spark):
+    starts = spark.createDataFrame([(c, _h(c)) for c in ("S", "G", "X")], "label string, commit_hash string")
+    chains = ChainIndex(graph)
+    ranges = chains.histories(starts, "label")
     got = {}
-    for r in graph.reachable(starts, ["label"]).collect():
-        got.setdefault(r.label, set()).add(r.node)
-    want = {"S": {_h(c) for c in PARENTS}, "G": {_h(c) for c in "ADG"}}
-    assert got == want
+    for r in chains.commits_between(ranges, F.lit(0).cast("long"), F.col("high")).collect():
+        got.setdefault(r.label, set()).add(r.commit_hash)
+    assert got == {"S": {_h(c) for c in PARENTS}, "G": {_h(c) for c in "ADG"}}
+
+
+@pytest.mark.parametrize("bits", [1, 12])
+def test_random_histories_against_plain_search(spark, monkeypatch, bits):
+    """Made-up random history: two roots, merges of up to three parents and some absent parents."""
+    monkeypatch.setattr(chains_module, "BUCKET_BITS", bits)
+    rng = random.Random(11)
+    parents = {}
+    for i in range(120):
+        near = [f"c{rng.randint(max(0, i - 12), i - 1)}" for _ in range(rng.choice((1, 1, 1, 2, 3)))] if i > 1 else []
+        parents[f"c{i:}"] = list(dict.fromkeys(near)) + (["gone"] if rng.random() < 0.05 else [])
+    t0 = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    commits = spark.createDataFrame([(c, 1, ps, "a", None, t0, t0, 0, "") for c, ps in parents.items()],
+                                    SCHEMAS["commits"])
+    chains = ChainIndex(CommitGraph(commits))
+    heads = rng.sample(sorted(parents), 25) + ["gone"]
+    reach = {h: _reached(h, parents) for h in heads}
+
+    starts = spark.createDataFrame([(h, h) for h in heads], "label string, commit_hash string")
+    sizes = chains.histories(starts, "label").withColumnRenamed("high", "depth").join(
+        chains.totals, ["chain", "depth"]).groupBy("label").agg({"n_commits": "sum", "n_merges": "sum"})
+    assert {(r[0], r["sum(n_commits)"], r["sum(n_merges)"]) for r in sizes.collect()} == {
+        (h, len(r), sum(len(parents[c]) > 1 for c in r)) for h, r in reach.items() if r}
+
+    values = spark.createDataFrame([(h, (7 * i) % 10) for i, h in enumerate(heads)], "commit_hash string, value int")
+    want = {}
+    for i, h in enumerate(heads):
+        for c in reach[h]:
+            want[c] = min(want.get(c, 10), (7 * i) % 10)
+    assert dict(map(tuple, chains.least_reaching(values).collect())) == want
+
+    writers = rng.sample(sorted(parents), 15)
+    queries = spark.createDataFrame([(h, h, "f") for h in heads] + [("none", "c9", "g")],
+                                    "qid string, start string, path string")
+    nearest = {}
+    for h in heads:
+        at = h
+        while at in parents and at not in writers:
+            at = next(iter(parents[at]), None)
+        if at in parents:
+            nearest[h] = at
+    found = chains.nearest_writer(queries, spark.createDataFrame([("f", w) for w in writers], "path string, node string"))
+    assert dict(map(tuple, found.collect())) == nearest
 
 
 def test_ancestor_at(graph, spark):
@@ -76,15 +133,14 @@ def test_ancestor_at(graph, spark):
                                            (-1, None)], key=str)
 
 
-@pytest.mark.parametrize("bucket", [1, 2, 4096])
-def test_nearest_writer(graph, spark, bucket):
+def test_nearest_writer(graph, spark):
     writes = spark.createDataFrame([("f", _h(c)) for c in ("A", "C", "G")] + [("g", _h("D"))],
                                    "path string, node string")
     queries = spark.createDataFrame(
         [("q1", _h("F"), "f"), ("q2", _h("H"), "f"), ("q3", _h("G"), "f"),
          ("q4", _h("E"), "g"), ("q5", _h("D"), "f"), ("q6", _h("S"), "f")],
         "qid string, start string, path string")
-    found = graph.nearest_writer(queries, writes, per_round=1, depth_bucket=bucket)
+    found = ChainIndex(graph).nearest_writer(queries, writes)
     got = {r.qid: r.writer for r in found.collect()}
     assert got == {"q1": _h("C"), "q2": _h("C"), "q3": _h("G"), "q5": _h("A")}
 

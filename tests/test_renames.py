@@ -19,6 +19,11 @@ HISTORY = {
     "8": (["7"], 8, [("R", "merged", "side")]),      # a file that came with the merge
     "9": (["2"], 9, [("R", "n", "m")]),              # a parallel branch, never merged
     "10": (["8"], 10, [("D", "merged"), ("M", "c")]),
+    "11": (["1"], 4, [("D", "a"), ("A", "back")]),
+    "12": (["11"], 4, [("D", "back")]),              # main gives a name up,
+    "13": (["1"], 4, [("A", "back")]),               # another branch has a file of that name,
+    "14": (["12", "13"], 8, []),                     # and a merge brings it in
+    "15": (["14"], 9, [("R", "kept", "back")]),
 }
 
 
@@ -39,4 +44,6 @@ def test_names_follow_ancestry(spark):
         ("3", "a"): ("c", 2, True, False),
         ("5", "b"): ("b", 0, False, False),
         ("6", "side"): ("merged", 1, True, True),
+        ("11", "back"): ("back", 0, False, True),
+        ("13", "back"): ("kept", 1, True, False),
     }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from commitlake.session import bucketed_table, checkpoint_root, cut_lineage, scratch_path
+from commitlake.session import checkpoint_root, cut_lineage, scratch_path
 
 
 def test_scratch_paths_live_under_the_checkpoint_root(spark):
@@ -17,11 +17,3 @@ def test_cut_lineage_round_trips_rows(spark):
     cut = cut_lineage(df, "roundtrip")
     assert sorted(tuple(r) for r in cut.collect()) == sorted(tuple(r) for r in df.collect())
     assert "commitlake/roundtrip-" in cut.inputFiles()[0]
-
-
-def test_bucketed_table_keeps_rows_and_buckets(spark):
-    df = spark.range(50).selectExpr("id % 5 AS k", "id AS v")
-    t = bucketed_table(df, "buckets", ["k"])
-    assert sorted(tuple(r) for r in t.collect()) == sorted(tuple(r) for r in df.collect())
-    plan = t.groupBy("k").count()._jdf.queryExecution().executedPlan().toString()
-    assert "Bucketed: true" in plan
