@@ -9,6 +9,7 @@ characters are as evenly spread as in a random key.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ PATTERNS = {
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 
+BLOCK = 256  # array elements combined at a time
+PIECE = 4096  # characters
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 # Character class: (characters, least entropy in bits of a window that looks random).
@@ -50,6 +53,29 @@ ALLOWED = (r"^(?:[A-Za-z]++[0-9]{0,4}+(?:[/_=-]++[A-Za-z]*+[0-9]{0,4}+)*+|[0-9+/
 SPAN = "array<struct<start: int, rank: int, kind: string, end: int>>"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to a value that is computed only once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each number of an array all that come before it combined, 0 for the first.
+
+    An array is copied whenever it grows, so results are gathered in blocks, and
+    the work stays near in proportion to the array's length.
+    """
+    def step(done: Column, value: Column) -> Column:
+        return F.concat(done, F.array(combine(F.element_at(done, -1), value)))
+
+    zero = F.array(F.lit(0))
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(values) / BLOCK).cast("int")),
+                         lambda i: F.aggregate(F.slice(values, i * BLOCK + 1, BLOCK), zero, step))
+    return _with(blocks, lambda inner: _with(
+        F.aggregate(F.transform(inner, lambda b: F.element_at(b, -1)), zero, step),
+        lambda outer: F.flatten(F.transform(inner, lambda b, i: F.transform(
+            F.slice(b, 1, F.size(b) - 1), lambda x: combine(F.get(outer, i), x))))))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """All leftmost matches as structs of start, end (code points) and the matched string.
 
@@ -58,18 +84,15 @@ def _matches(text: Column, pattern: str) -> Column:
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(
-        "array<struct<start: int, end: int, match: string>>").alias("spans"))
+    pairs = F.zip_with(found, F.slice(between, 1, F.greatest(F.size(found), F.lit(0))),
+                       lambda m, g: F.struct(F.length(g).alias("gap"), F.length(m).alias("size"), m.alias("match")))
 
-    def add(state: Column, pair: Column) -> Column:
-        first = state["at"] + F.length(pair["gap"])
-        last = first + F.length(pair["match"])
-        span = F.struct(first.alias("start"), last.alias("end"), pair["match"].alias("match"))
-        return F.struct(last.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def placed(pair: Column, before: Column) -> Column:
+        start = before + pair["gap"]
+        return F.struct(start.alias("start"), (start + pair["size"]).alias("end"), pair["match"].alias("match"))
 
-    pairs = F.zip_with(found, F.slice(between, 1, F.greatest(F.size(found), F.lit(0))),
-                       lambda m, g: F.struct(g.alias("gap"), m.alias("match")))
-    return F.aggregate(pairs, start, add)["spans"]
+    return _with(pairs, lambda all_: F.zip_with(all_, _running(
+        F.transform(all_, lambda p: p["gap"] + p["size"]), lambda a, b: a + b), placed))
 
 
 def _span(kind: str, rank: int, start: Column, end: Column) -> Column:
@@ -161,20 +184,27 @@ def with_secrets(docs: DataFrame, column: str = "secret_spans", text: str = "tex
 
 
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """The text with every span, or run of overlapping spans, replaced by ``mark``."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    """The text with every span, or run of overlapping spans, replaced by ``mark``.
 
-    def cut(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        parts = F.when(span["start"] < state["at"], state["parts"]).otherwise(
-            F.concat(state["parts"], F.array(gap, F.lit(mark))))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), parts.alias("parts"))
-
-    def finish(state: Column) -> Column:
-        rest = F.substring(text, state["at"] + 1, F.length(text))
-        return F.concat(F.array_join(state["parts"], ""), rest)
-
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, cut, finish)).otherwise(text)
+    Finding a place in a string means reading it from the start, so the text is cut
+    into pieces first.
+    """
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+
+    def result(cut: Column, reach: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            first = F.floor(start / PIECE).cast("int")
+            n = F.floor(end / PIECE).cast("int") - first + 1
+            return F.substring(F.array_join(F.slice(cut, first + 1, n), ""), start - first * PIECE + 1, end - start)
+
+        kept = F.zip_with(spans, reach, lambda s, at: F.when(s["start"] < at, "").otherwise(
+            F.concat(part(at, s["start"]), F.lit(mark))))
+        last = F.array_max(spans["end"])
+        return F.concat(F.array_join(kept, ""), part(last, F.length(text)))
+
+    clean = _with(pieces, lambda cut: _with(_running(spans["end"], F.greatest),
+                                            lambda reach: result(cut, reach)))
+    return F.when(F.size(spans) > 0, clean).otherwise(text)
 
 
 def span_list(spans: Column) -> Column:
