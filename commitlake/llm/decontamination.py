@@ -36,12 +36,21 @@ WINDOWS = (12, 17, 24, 34, 48, 68, 96)
 MOST_WORDS, LEAST_WORDS = 72, 5
 BLOCK_ITEMS = 1000
 PUNCTUATION = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
+# Bytes of characters up to U+07FF; only texts with others can hold a script without spaces.
+SHORT_CODES = bytes(range(0xE0))
+# Thai, Lao, Burmese, Khmer, Japanese syllables and Chinese characters.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf"
+                      "\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 LEAKS = "doc_id long, item_id long, cosine double, overlap double, answer_overlap double, at_word long"
 
 
 def word_list(text: str) -> list[bytes]:
-    """Lower-case words without ASCII punctuation."""
-    return text.lower().encode("utf-8", "surrogatepass").translate(PUNCTUATION).split()
+    """Lower-case words without ASCII punctuation; of scripts without spaces each character."""
+    text = text.lower()
+    raw = text.encode("utf-8", "surrogatepass")
+    if raw.translate(None, SHORT_CODES):
+        raw = UNSPACED.sub(r" \g<0> ", text).encode("utf-8", "surrogatepass")
+    return raw.translate(PUNCTUATION).split()
 
 
 @dataclass
@@ -52,7 +61,7 @@ class Passage:
 
 
 def passages_of(item_id: int, text: str) -> list[Passage]:
-    """A long item gives several passages; fewer than LEAST_WORDS words say too little."""
+    """The passages of an item; a long one gives several of like length."""
     words = word_list(text)
     sentences = [s for s in re.split(r"(?<=[.?!])\s+", text.strip()) if word_list(s)]
     answer = len(word_list(sentences[-1])) if len(sentences) > 1 else 0
@@ -60,7 +69,7 @@ def passages_of(item_id: int, text: str) -> list[Passage]:
     size = -(-len(words) // count) if words else 1
     parts = [words[i:i + size] for i in range(0, len(words), size)]
     return [Passage(item_id, p, min(answer, len(p)) if p is parts[-1] else 0)
-            for p in parts if len(p) >= LEAST_WORDS]
+            for p in parts]
 
 
 def window_size(words: int) -> int:
@@ -206,11 +215,40 @@ class Searcher:
                 best[item] = (item, min(cosine, 1.0), overlap, told, start)
 
 
-def all_leaks(searchers: list[Searcher], terms: np.ndarray) -> list[tuple[int, float, float, float, int]]:
+@dataclass
+class ShortItems:
+    """Items of too few words to be reworded: they must occur word for word."""
+
+    items: list[tuple[int, list[int]]]
+    n_terms: InitVar[int]
+
+    def __post_init__(self, n_terms: int) -> None:
+        self.begins = np.zeros(n_terms, bool)
+        self.begins[[words[0] for _, words in self.items]] = True
+
+    def leaks(self, terms: np.ndarray) -> Iterator[tuple[int, float, float, float, int]]:
+        starts = np.flatnonzero(self.begins[terms])
+        if not len(starts):
+            return
+        present = set(np.unique(terms[starts]).tolist())
+        for item, words in self.items:
+            at = starts if words[0] in present else starts[:0]
+            at = at[at + len(words) <= len(terms)]
+            for i, word in enumerate(words):
+                at = at[terms[at + i] == word]
+            if len(at):
+                yield item, 1.0, 1.0, 0.0, int(at[0])
+
+
+def all_leaks(searchers: list[Searcher | ShortItems],
+              terms: np.ndarray) -> list[tuple[int, float, float, float, int]]:
     """The best leak of each item, whose passages may lie in several spaces."""
     best: dict[int, tuple[int, float, float, float, int]] = {}
     for searcher in searchers:
-        searcher.add_leaks(terms, best)
+        if isinstance(searcher, ShortItems):
+            best.update((leak[0], leak) for leak in searcher.leaks(terms))
+        else:
+            searcher.add_leaks(terms, best)
     return list(best.values())
 
 
@@ -247,8 +285,10 @@ def _block_leaks(docs: DataFrame, items: list[Passage], rank: int, limits: tuple
     idf = np.log((numbered.count() + 1) / (held + 1)) + 0.1
     idf[0] = np.median(idf[1:])
     rows = [(p.item_id, [terms[w] for w in p.words], p.answer) for p in items]
+    short = [(item, words) for item, words, _ in rows if len(words) < LEAST_WORDS]
+    rows = [r for r in rows if len(r[1]) >= LEAST_WORDS]
     idf = telling_weights(idf, [terms for _, terms, _ in rows], *limits[:2])
-    searchers = []
+    searchers = [ShortItems(short, len(terms) + 1)] if short else []
     for part in (rows[at:at + rank] for at in range(0, len(rows), rank)):
         passages = spark.createDataFrame([(r[1],) for r in part], "terms array<int>").repartition(4)
         latent = (latent_basis(passages, idf, len(part)) * idf[:, None]).astype(np.float32)
@@ -279,7 +319,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 256, min_
     ``min_overlap``.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  Null and empty
-    texts hold nothing and items of fewer than five words are ignored.  The
+    texts hold nothing.  Items of fewer than five words must occur word for word.  Of
+    scripts without spaces every character counts as a word.  Repeated documents are
+    each searched, and a very long text is searched as a whole.  The
     benchmark is the query set: blocks of BLOCK_ITEMS items are held in memory
     and each is searched in all whole documents.  ``rank`` is the number of
     passages that share a latent space, and of its directions.

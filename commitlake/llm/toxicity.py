@@ -141,8 +141,8 @@ def _distinctive(toxic: dict[str, int], weights: dict[str, float]) -> dict[str,
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, label: str = "toxic", folds: int = 4,
-                  held_out: int = 2, sample_rows: int = 12_000, min_share: float = 0.03,
-                  min_weight: float = 4.0) -> Lexicon:
+                  held_out: int = 2, sample_rows: int = 12_000, min_share: float = 0.01,
+                  min_weight: float = 3.0) -> Lexicon:
     """Weigh terms by their log-odds in labelled texts and calibrate the score.
 
     At most ``sample_rows`` labelled documents outside fold ``held_out`` are

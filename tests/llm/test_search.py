@@ -42,6 +42,17 @@ def test_leaks_are_found_word_for_word_and_reworded(spark):
     assert decontamination.benchmark_leaks(documents(spark, []), table).count() == 0
 
 
+def test_short_and_unspaced_items_are_found(spark):
+    """Made-up items: of one to four words, and in scripts that write no spaces."""
+    poem = "春眠不觉晓处处闻啼鸟夜来风雨声花落知多少"
+    items = ["Yes", "forty two", "is it so?", "a b a c", poem, "これは短い質問です", "..."]
+    rows = ["well, yes.", "two forty two", "it is so, is it", "x a b a b a c", f"前文{poem}后文", "これは短い質問ですか",
+            "yesterday", "forty or two", "a b a", poem[::-1], "质问", None, ""]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = decontamination.benchmark_leaks(documents(spark, [(i, r, "") for i, r in enumerate(rows)]), table)
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(i, i) for i in (0, 1, 3, 4, 5)}
+
+
 def test_every_item_of_a_large_benchmark_is_found(spark):
     rng = random.Random(3)
     items = [sentence(rng, rng.randint(20, 60)) for _ in range(1100)]
