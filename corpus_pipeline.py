@@ -16,7 +16,6 @@ from commitlake.llm.tables import read_table, tokenizer_file
 from commitlake.session import cut_lineage
 
 TOXIC_FROM = 0.3
-ROW = "numbered_row"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,26 +30,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near copies keep one row, of the smallest doc_id if any has one."""
-    rows = _numbered(docs)
-    groups = simhash.near_duplicates(_by_row(rows), shingle=3).withColumnRenamed("doc_id", ROW)
-    members = cut_lineage(groups.join(rows.select(ROW, "doc_id"), ROW), "members")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
-    kept = members.groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW}")
-    return _without(rows, members.join(kept, ROW, "left_anti"))
+    rows, row = _numbered(docs)
+    groups = simhash.near_duplicates(_by_row(rows, row), shingle=3).select(
+        F.col("doc_id").alias("row"), "component_id")
+    members = cut_lineage(groups.join(rows.select(F.col(row).alias("row"), "doc_id"), "row"), "members")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row")
+    return _without(rows, row, members.join(kept, "row", "left_anti").select("row"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove documents that hold a benchmark item, also a reworded one."""
-    rows = _numbered(docs)
-    leaks = decontamination.benchmark_leaks(_by_row(rows), read_table(spark, data_dir, "benchmark"))
-    return _without(rows, leaks.withColumnRenamed("doc_id", ROW))
+    rows, row = _numbered(docs)
+    leaks = decontamination.benchmark_leaks(_by_row(rows, row), read_table(spark, data_dir, "benchmark"))
+    return _without(rows, row, leaks.select("doc_id"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace credentials by a mark; documents stay, with n_chars counted anew where it changed."""
-    found = secrets.with_secrets(docs, "secret_spans")
-    changed = F.size("secret_spans") > 0
-    clean = found.withColumn("text", secrets.redacted(F.col("text"), F.col("secret_spans")))
+    spans = _new_name(docs, "secret_spans")
+    found = secrets.with_secrets(docs, spans)
+    changed = F.size(spans) > 0
+    clean = found.withColumn("text", secrets.redacted(F.col("text"), F.col(spans)))
     if "n_chars" in docs.columns:
         size = F.length("text").cast(docs.schema["n_chars"].dataType)
         clean = clean.withColumn("n_chars", F.when(changed, size).otherwise(F.col("n_chars")))
@@ -71,22 +72,32 @@ STAGES = [
 ]
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The rows with an id of their own, as a doc_id may be missing or repeated.
+def _new_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of the documents is called so."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The rows with an id of their own, as a doc_id may be missing or repeated, and its column.
 
     They are written once, so that every later reading sees the same ids.
     """
-    return cut_lineage(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    row = _new_name(docs, "row_number")
+    return cut_lineage(docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
 
 
-def _by_row(rows: DataFrame) -> DataFrame:
+def _by_row(rows: DataFrame, row: str) -> DataFrame:
     """Texts named by their row's id."""
-    return rows.select(F.col(ROW).alias("doc_id"), "text")
+    return rows.select(F.col(row).alias("doc_id"), "text")
 
 
-def _without(rows: DataFrame, found: DataFrame) -> DataFrame:
-    """The numbered rows that are not among ``found``, without their numbers."""
-    return rows.join(found.select(ROW).distinct(), ROW, "left_anti").drop(ROW)
+def _without(rows: DataFrame, row: str, found: DataFrame) -> DataFrame:
+    """The numbered rows whose ids are not among ``found``, without these ids."""
+    return rows.join(found.toDF(row).distinct(), row, "left_anti").select(
+        [c for c in rows.columns if c != row])
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
