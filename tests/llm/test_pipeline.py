@@ -23,11 +23,13 @@ def test_stages(spark, tmp_path):
                      "benchmark": spark.createDataFrame([(1, leak)], "item_id long, text string")}.items():
         df.write.parquet(f"{tmp_path}/{name}.parquet")
     docs, kept = spark.read.parquet(f"{tmp_path}/documents.parquet"), {}
+    docs = docs.selectExpr("*", "'own' AS secret_spans", "'own' AS row_number")  # names that stages use too
     for name, stage in corpus_pipeline.STAGES:
         before = docs
         docs = corpus_pipeline.cut_lineage(stage(spark, docs, str(tmp_path)), "stage")
         if name != "packing":
             assert docs.columns == before.columns
+            assert not docs.where("secret_spans <> 'own' OR row_number <> 'own'").count()
             kept[name] = {r.doc_id: r for r in docs.collect()}
     gone = [{60}, {51, 52}, {70}, set()]
     left = {r[0] for r in rows}
