@@ -46,7 +46,7 @@ class WordEncoder:
     since the last clearing stay; that changes the speed and not the result.
     """
 
-    def __init__(self, path: str, max_words: int = 600_000):
+    def __init__(self, path: str, max_words: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # read when it first encodes
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
