@@ -12,15 +12,15 @@ from __future__ import annotations
 import argparse
 import sys
 
-from commitlake.plans import (ancestry, changes, content, diffs, history, ingest, integrity,
-                              pushes, renames, summary)
+from commitlake.plans import (ancestry, arrivals, changes, content, diffs, history, ingest,
+                              integrity, pushes, releases, renames, summary)
 from commitlake.session import build_session
 from commitlake.streaming import counts, push_log
 
 JOBS = {
     fn.__name__.removesuffix("_job"): fn
-    for module in (history, pushes, content, changes, integrity, summary, ancestry, diffs,
-                   renames, ingest, counts, push_log)
+    for module in (history, pushes, content, changes, integrity, summary, ancestry, arrivals,
+                   releases, diffs, renames, ingest, counts, push_log)
     for name, fn in vars(module).items()
     if name.endswith("_job") and not name.startswith("_") and callable(fn)
 }

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from commitlake.functions.timecols import whole_seconds_between
 from commitlake.operators.chains import ChainIndex
-from commitlake.operators.dedup import distinct_commits, distinct_pushes
+from commitlake.operators.dedup import distinct_commits
 from commitlake.operators.graph import CommitGraph
 from commitlake.plans.ancestry import _GRAPH_CTE
 from commitlake.plans.jobs import job_of
@@ -50,13 +50,11 @@ def _ref_values(pushes: DataFrame) -> DataFrame:
     lowest; a value is ended by the next instant's push.  Instants are ordered within a day, and across
     days by each day's first, so a busy ref is not ordered in one task.
     """
-    ref, day = ["repo_id", "ref_name"], F.to_date("pushed_at")
-    held = (distinct_pushes(pushes).groupBy(*ref, "pushed_at").agg(
-        F.max(F.struct("new_hash", F.lit(0).alias("any"))).alias("top"),
-        F.collect_set(F.struct("new_hash", "pusher")).alias("by")).withColumn("day", day))
-    pusher = F.array_min(F.transform(
-        F.filter("by", lambda p: p["new_hash"].eqNullSafe(F.col("top.new_hash"))), lambda p: p["pusher"]))
-    held = held.select(*ref, "day", "pushed_at", "top.new_hash", F.struct("pushed_at", pusher.alias("pusher")).alias("push"))
+    ref = ["repo_id", "ref_name"]
+    held = (pushes.groupBy(*ref, "pushed_at", "new_hash").agg(F.min("pusher").alias("pusher"))
+            .groupBy(*ref, "pushed_at").agg(F.max(F.struct("new_hash", "pusher")).alias("top"))
+            .select(*ref, F.to_date("pushed_at").alias("day"), "pushed_at", "top.new_hash",
+                    F.struct("pushed_at", "top.pusher").alias("push")))
     days = held.groupBy(*ref, "day").agg(F.min("push").alias("first"))
     days = days.select(*ref, "day", F.lead("first").over(
         Window.partitionBy(*ref).orderBy("day")).alias("next_day"))

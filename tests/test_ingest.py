@@ -47,6 +47,18 @@ def test_bad_rows_are_quarantined_with_reason(spark):
     assert q == {bad: "bad_commit_hash", "b" * 40: "bad_parent_hash", "c" * 40: "unknown_repo"}
 
 
+def test_versions_with_missing_lines_are_quarantined(spark):
+    """Made-up versions: one whole, one without its second line and one without its first."""
+    rows = [(1, c, "f", n, f"line {n}") for c, numbers in {"whole": (1, 2), "gap": (1, 3), "late": (2, 3)}.items()
+            for n in numbers]
+    out = tempfile.mkdtemp(prefix="ingest-test-")
+    clean = G.ingest_file_lines(spark.createDataFrame(rows + rows[:3], SCHEMAS["file_lines"]), out)
+    assert sorted((r.commit_hash, r.line_no) for r in clean.collect()) == [("whole", 1), ("whole", 2)]
+    bad = spark.read.parquet(f"{out}/quarantine").collect()
+    assert sorted((r.commit_hash, r.line_no, r.reason) for r in bad) == [
+        (c, n, "line_numbers_not_contiguous") for c, n in (("gap", 1), ("gap", 3), ("late", 2), ("late", 3))]
+
+
 def test_line_table_reads_one_repository_by_pushdown(spark, medium_dir):
     out = tempfile.mkdtemp(prefix="ingest-lines-")
     G.ingest_file_lines(read_export(spark, medium_dir, "file_lines"), out)
