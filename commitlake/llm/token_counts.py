@@ -1,24 +1,26 @@
 """Token counts of whole texts without their ids.
 
 A piece vocabulary whose pieces hold a space mark only in front lets a text be
-counted word by word.  The pieces of each distinct word are counted once and
-kept; a text's count is the sum over its words of frequency times pieces.
+counted word by word.  The pieces of each distinct word of the corpus are counted
+once, the counts are joined to every text's word frequencies, and the products
+are summed per text.
 """
 
 from __future__ import annotations
 
-import functools
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.llm.tables import slices
+from commitlake.session import cut_lineage
 
 WORD = re.compile(" ( *[^ ]+)")
+KEY_BYTES = 48  # longer words are joined by their digest
+COMMON_SHARE = 500_000  # a word is common if it makes up one in this many
 
 
 def pre_tokens(text: str) -> list[str]:
@@ -35,52 +37,70 @@ def pre_tokens(text: str) -> list[str]:
     return [*words, " " * (end - 1)] if end else words
 
 
-class PieceCounter:
-    """Pieces per pre-token by a sentencepiece model, each distinct one counted once.
+def pre_token_array(text: Column) -> Column:
+    """``pre_tokens`` as a column: a space after anything else than a space ends a word."""
+    plain = F.translate(text, "\u2581", " ")
+    return F.when(plain != "", F.split(plain, "(?<=[^ ]) ", -1))
 
-    ``max_words`` bounds the kept counts; beyond it they are gathered anew.
-    """
 
-    def __init__(self, path: str, max_words: int = 400_000):
-        import sentencepiece
-        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.max_words = max_words
-        # A single space at the end of a text is a piece of its own.
-        self.pieces: dict[str, int] = {"": 1}
+def word_key(word: Column) -> Column:
+    """The word itself, or the digest of a long one behind a mark that no word holds."""
+    return F.when(F.octet_length(word) > KEY_BYTES, F.concat(F.lit("\u2581"), F.sha2(word, 256))
+                  ).otherwise(word)
 
-    def count(self, texts: list[str]) -> list[int]:
-        if len(self.pieces) > self.max_words:
-            self.pieces = {"": 1}
-        frequencies = [Counter(pre_tokens(t)) for t in texts]
-        new = list(set().union(*frequencies).difference(self.pieces))
-        self.pieces.update(zip(new, map(len, self.model.encode(new, num_threads=1))))
-        pieces = self.pieces
-        return [sum(n * pieces[word] for word, n in f.items()) for f in frequencies]
 
+def word_pieces(words: DataFrame, model_path: str) -> DataFrame:
+    """Every distinct ``word``: its key, its number of occurrences and of pieces."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import sentencepiece
+        model = sentencepiece.SentencePieceProcessor(model_file=model_path)
+        for batch in slices(batches, 5000):
+            encoded = model.encode(batch.column("word").to_pylist(), num_threads=1)
+            # The empty word is a single space at the end of a text, a piece of its own.
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key"), batch.column("occurrences"),
+                 pa.array([len(ids) or 1 for ids in encoded], pa.int64())],
+                ["key", "occurrences", "pieces"])
 
-@functools.cache
-def piece_counter(path: str) -> PieceCounter:
-    """One counter per worker process and model file."""
-    return PieceCounter(path)
+    distinct = (words.where(F.col("word").isNotNull())
+                .groupBy(word_key(F.col("word")).alias("key"),
+                         F.when(F.octet_length("word") > KEY_BYTES, F.col("word")).alias("long_word"))
+                .agg(F.count("*").alias("occurrences")))
+    return (distinct.select("key", "occurrences", F.coalesce("long_word", "key").alias("word"))
+            .mapInArrow(count, "key string, occurrences long, pieces long"))
 
 
-def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFrame:
+def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096,
+                 common_share: int = COMMON_SHARE) -> DataFrame:
     """Per document: doc_id, n_bytes, n_tokens, over_limit (n_tokens above ``limit``).
 
     ``docs`` needs doc_id and text; other columns are ignored.  A null text
     counts as an empty one, with 0 bytes and 0 tokens.  Repeated rows are
-    counted each.  Nothing is shuffled.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = piece_counter(model_path)
-        for batch in slices(batches):
-            tokens = counter.count(batch.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("n_bytes"), pa.array(tokens, pa.int64())],
-                ["doc_id", "n_bytes", "n_tokens"])
+    counted each.
 
+    Words that make up at least one in ``common_share`` of all occurrences are
+    looked up in a broadcast table, which can't have more than ``common_share``
+    rows of at most 48 bytes and a number.  The others are sent to their counts by a
+    join, in which therefore no word is frequent.
+    """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("long"), text.alias("text"),
-                       F.octet_length(text).cast("long").alias("n_bytes"))
-    return (rows.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
-            .withColumn("over_limit", F.col("n_tokens") > limit))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"),
+                       F.col("doc_id").cast("long").alias("doc_id"),
+                       F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
+    document = ["row", "doc_id", "n_bytes"]
+    words = rows.select(*document, F.explode_outer(pre_token_array(F.col("text"))).alias("word"))
+    pieces = cut_lineage(word_pieces(words.select("word"), model_path), "word-pieces")
+    total = pieces.agg(F.sum("occurrences")).first()[0] or 0
+    common = (pieces.where(F.col("occurrences") >= total / common_share)
+              .select("key", F.col("pieces").alias("known")))
+    rare = F.when(F.col("known").isNull(), F.col("key"))
+    frequencies = cut_lineage(
+        words.select(*document, word_key(F.col("word")).alias("key"))
+        .join(F.broadcast(common), "key", "left")
+        .groupBy(*document, rare.alias("key"))
+        .agg(F.count("*").alias("times"), F.sum("known").alias("known")), "word-frequencies")
+    joined = (frequencies.where(F.col("key").isNotNull()).join(pieces, "key")
+              .select(*document, (F.col("times") * F.col("pieces")).alias("known")))
+    return (frequencies.where(F.col("key").isNull()).select(*document, "known").unionByName(joined)
+            .groupBy(*document).agg(F.coalesce(F.sum("known"), F.lit(0)).alias("n_tokens"))
+            .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))

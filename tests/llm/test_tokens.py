@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from pyarrow import fs, ipc
+from pyspark.sql import functions as F
 
 from commitlake.llm import packing, sequences, token_counts
 from commitlake.llm.tables import tokenizer_file
@@ -21,21 +22,33 @@ def reference_ids(name: str, end_id: int) -> dict[int, np.ndarray]:
             for doc, text, _ in text_rows()}
 
 
-def test_token_counts_match_the_library(spark):
+@pytest.mark.parametrize("common_share", [1, 40, 500_000])  # no, some and all words are common
+def test_token_counts_match_the_library(spark, common_share):
     import sentencepiece
     path = tokenizer_file("piece_bpe_32k.model")
     plain = sentencepiece.SentencePieceProcessor(model_file=path)
-    got = {r.doc_id: r for r in token_counts.count_tokens(documents(spark), path).collect()}
+    counts = token_counts.count_tokens(documents(spark), path, common_share=common_share)
+    got = {r.doc_id: r for r in counts.collect()}
     for doc, text, _ in text_rows():
         n = len(plain.encode(text or ""))
         assert (got[doc].n_tokens, got[doc].n_bytes) == (n, len((text or "").encode())), text
         assert got[doc].over_limit == (n > 4096)
 
 
-def test_kept_words_can_be_forgotten():
-    counter = token_counts.PieceCounter(tokenizer_file("piece_bpe_32k.model"), max_words=3)
-    once = counter.count(["one two three four", "five"])
-    assert counter.count(["one two three four", "five"]) == once
+def test_repeated_rows_and_missing_ids_are_counted_each(spark):
+    rows = [(1, "one two"), (1, "one two"), (None, "one " + "x" * 500), (None, None), (2, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("pieces", F.lit("mine"))
+    got = token_counts.count_tokens(docs, tokenizer_file("piece_bpe_32k.model")).collect()
+    assert sorted(r.n_bytes for r in got) == [0, 0, 7, 7, 504]
+    assert len({r.n_tokens for r in got if r.doc_id == 1}) == 1
+
+
+def test_words_as_a_column(spark):
+    texts = ["a b", " a", "a ", "a  b", "  ", " ", "a   ", "\u2581a\u2581\u2581b", "a\n b\tc", "\u4e2d\u6587 a"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(
+        "text", token_counts.pre_token_array(F.col("text")).alias("words")).collect()
+    for r in rows:
+        assert r.words == token_counts.pre_tokens(r.text), repr(r.text)
 
 
 def test_packed_pieces(spark):
