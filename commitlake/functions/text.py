@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # A token is a maximal run of Unicode letters, decimal digits and underscore.
 TOKEN_PATTERN = r"[\p{L}\p{Nd}_]+"
 
+# For searching, a Han character is a token of its own, as no spaces part words there.
+SEARCH_TOKEN_PATTERN = r"\p{IsHan}|[\p{L}\p{Nd}_&&[^\p{IsHan}]]+"
+
 # A declaration fragment: optional leading spaces/tabs, the word "public"
 # (case-sensitive), one or more spaces, a type name of letters and digits,
 # then nothing but white space (a trailing carriage return included).
@@ -27,9 +30,9 @@ def simple_lower(text: Column) -> Column:
     return F.lower(F.translate(text, "İΣ", "iσ"))
 
 
-def tokens(text: Column) -> Column:
+def tokens(text: Column, pattern: str = TOKEN_PATTERN) -> Column:
     """Array of lower-cased tokens of ``text``, in order, repeats kept."""
-    return F.transform(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0), simple_lower)
+    return F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), simple_lower)
 
 
 def declared_type(text: Column) -> Column:
