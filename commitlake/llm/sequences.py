@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -116,6 +117,37 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer_path: str, end_id: i
     return cut_lineage(rows_in_order.mapInArrow(write, MANIFEST), "manifest")
 
 
+class SequenceFile:
+    """Random access to the sequences of one file, mapped into memory and never copied.
+
+    ``path`` is a local ``*.sequences.arrow`` file; close it by leaving its ``with`` block.
+    """
+
+    def __init__(self, path: str):
+        self.source = pa.memory_map(path)
+        self.file = ipc.open_file(self.source)
+        batches = self.file.num_record_batches
+        self.rows = self.file.get_batch(0).num_rows if batches else 0
+        self.size = (batches - 1) * self.rows + self.file.get_batch(batches - 1).num_rows if batches else 0
+
+    def __len__(self) -> int:
+        return self.size
+
+    def __getitem__(self, i: int) -> tuple[np.ndarray, pa.Array]:
+        """The ids and the mask of sequence ``i``, as views of the file."""
+        if not 0 <= i < self.size:
+            raise IndexError(i)
+        batch = self.file.get_batch(i // self.rows).slice(i % self.rows, 1)
+        ids, mask = (batch.column(name).flatten() for name in ("ids", "mask"))
+        return ids.to_numpy(zero_copy_only=True), mask
+
+    def __enter__(self) -> SequenceFile:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.source.close()
+
+
 def stored_documents(store: fs.FileSystem, path: str) -> Iterator[tuple[int, np.ndarray]]:
     """(doc_id, ids) of each document of one pair of files, in order."""
     opener = store.open_input_file
@@ -145,13 +177,17 @@ def read_sequences(spark: SparkSession, folder: str, manifest: DataFrame) -> Dat
         store, root = fs.FileSystem.from_uri(folder)
         for batch in batches:
             for row in batch.to_pylist():
-                start, rows = row["start"], []
-                for doc, ids in stored_documents(store, f"{root}/{row['file']}"):
-                    rows.append((doc, start, len(ids), zlib.crc32(ids.astype("<u4").tobytes())))
-                    start += len(ids)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int64()) for c in zip(*rows)],
-                    ["doc_id", "start", "n_tokens", "ids_crc32"])
+                start = row["start"]
+                digests = ((doc, len(ids), zlib.crc32(ids.astype("<u4").tobytes()))
+                           for doc, ids in stored_documents(store, f"{root}/{row['file']}"))
+                while some := list(islice(digests, 10_000)):
+                    rows = []
+                    for doc, size, crc in some:
+                        rows.append((doc, start, size, crc))
+                        start += size
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, pa.int64()) for c in zip(*rows)],
+                        ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     files = manifest.select("file", F.coalesce(F.sum("n_tokens").over(before), F.lit(0))

@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyarrow import fs, ipc
 from pyspark.sql import functions as F
@@ -109,6 +110,25 @@ def test_sequence_files_round_trip(spark, tmp_path, length, rows):
         assert mask.sum() == listed[0].n_tokens and mask[:mask.sum()].all()
 
 
+def test_any_sequence_can_be_read_in_place(tmp_path):
+    path, ids = str(tmp_path / "a.sequences.arrow"), np.arange(1, 8 * 11 + 4)
+    for n in (0, 5, len(ids)):  # no sequence, a part of one, and three batches with a padded end
+        with pa.OSFile(path, "wb") as sink:
+            writer = sequences.SequenceWriter(sink, sequences.sequence_schema(8, 50_000), rows=4)
+            for part in np.array_split(ids[:n], 5):
+                writer.add(part)
+            writer.close()
+        with sequences.SequenceFile(path) as stored:
+            assert len(stored) == -(-n // 8)
+            for i in reversed(range(len(stored))):
+                held, mask = stored[i]
+                want = ids[:n][8 * i:8 * i + 8]
+                assert held[:len(want)].tolist() == want.tolist() and not held[len(want):].any()
+                assert sum(mask.to_pylist()) == len(want) and not held.flags.owndata
+            with pytest.raises(IndexError):
+                stored[len(stored)]
+
+
 def test_empty_tables(spark, tmp_path):
     none = documents(spark, [])
     assert token_counts.count_tokens(none, tokenizer_file("piece_bpe_32k.model")).count() == 0
