@@ -1,86 +1,109 @@
-"""Generation numbers of a commit graph by contraction.
-
-The generation of a commit with one parent is that of the parent plus one.  More
-generally, a commit with one unsettled parent has the generation
-``max(generation(to) + w, b)``, where ``b`` stems from parents already settled.
-Two such rules in a row make one again, so whole runs of commits are skipped by
-pointer jumping and only merges remain.  Their edges then lead to other merges;
-edges to the same one fall together, which turns a merged feature branch into a plain
-run.  Each round works on what is left, and the skipped commits are filled in
-at the end.
+"""Generation numbers of a commit graph, settled slice by slice.
+
+The generation of a commit is ``max(b, generation(to) + w, ...)`` over its open parents
+``to``; ``b`` stems from parents already settled.  Commits are ordered by repository and
+time and cut into slices of a bounded number of rows.  Within a slice such rules are put
+into one another, however often its branches cross, until they lead only to commits of
+other slices.  The next round needs just the commits that other slices lead to, which
+are few, and so on until one slice holds them all.  The others follow at the end.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.session import cut_lineage
 
+SLICE_ROWS = 50_000
+MOST_OPEN = 16  # commits a rule may lead to before others refer to its own commit instead
 
-def _skip_runs(rules: DataFrame) -> DataFrame:
-    """Let every rule (node, to, w, b) lead to a node that has no rule itself.
 
-    Rules that lead round a cycle are left out: after as many doublings as the
-    number of rules has binary digits, only they are unfinished.
+def settle_slice(rules: dict[str, tuple[int, dict[str, int]]]) -> dict[str, tuple[int, dict[str, int]]]:
+    """Put the rules {commit: (b, {to: w})} of one slice into one another.
+
+    Commits on a cycle within the slice, and those above one, keep their rules.
     """
-    ended = rules.limit(0)
-    for _ in range(rules.count().bit_length() + 1):
-        ahead = ended.unionByName(rules).toDF("to", "to2", "w2", "b2")
-        step = cut_lineage(rules.join(ahead, "to", "left").select(
-            "node", F.coalesce("to2", "to").alias("to"),
-            (F.col("w") + F.coalesce("w2", F.lit(0))).alias("w"),
-            F.greatest("b", F.col("b2") + F.col("w")).alias("b"),
-            F.col("to2").isNull().alias("end")), "runs")
-        ended = ended.unionByName(step.where("end").drop("end"))
-        rules = step.where("NOT end").drop("end")
-        if rules.isEmpty():
-            break
-    return ended
+    waiting = {c: sum(to in rules for to in leads) for c, (_, leads) in rules.items()}
+    above: dict[str, list[str]] = {}
+    for c, (_, leads) in rules.items():
+        for to in leads:
+            if to in rules:
+                above.setdefault(to, []).append(c)
+    ready, settled, seen = [c for c, n in waiting.items() if not n], dict(rules), {}
+    while ready:
+        c = ready.pop()
+        b, leads = rules[c]
+        merged: dict[str, int] = {}
+        for to, w in leads.items():
+            least, further = seen.get(to, (0, {to: 0}))
+            b = max(b, least + w)
+            for end, more in further.items():
+                merged[end] = max(merged.get(end, 0), w + more)
+        settled[c] = b, merged
+        seen[c] = settled[c] if len(merged) <= MOST_OPEN else (b, {c: 0})
+        for child in above.get(c, ()):
+            waiting[child] -= 1
+            if not waiting[child]:
+                ready.append(child)
+    return settled
+
+
+def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    rows = pd.concat([pd.DataFrame({"node": []}), *batches])
+    if len(rows):
+        settled = settle_slice({c: (b, dict(zip(to, w))) for c, b, to, w in
+                                zip(rows["node"], rows["b"], rows["to"], rows["w"])})
+        found = [settled[c] for c in rows["node"]]
+        yield rows.assign(b=[b for b, _ in found], to=[list(leads) for _, leads in found],
+                          w=[list(leads.values()) for _, leads in found])
+
+
+def _with_known(rules: DataFrame, known: DataFrame) -> DataFrame:
+    """The rules after the generations (node, gen) of some commits they lead to are known."""
+    leads = rules.withColumn("lead", F.explode(F.arrays_zip("to", "w"))).select(
+        *[c for c in rules.columns if c not in ("to", "w")], "lead.to", "lead.w")
+    still = F.col("gen").isNull()
+    return (leads.join(known.withColumnRenamed("node", "to"), "to", "left")
+            .groupBy(*[c for c in rules.columns if c not in ("b", "to", "w")])
+            .agg(F.greatest(F.max("b"), F.max(F.col("gen") + F.col("w"))).alias("b"),
+                 F.collect_list(F.when(still, F.struct("to", "w"))).alias("open"))
+            .withColumns({"to": F.col("open.to"), "w": F.col("open.w")}).drop("open"))
 
 
 def generation_numbers(commits: DataFrame, edges: DataFrame) -> DataFrame:
     """(commit_hash, gen): 1 for commits without present parents, else 1 + the greatest of theirs.
 
-    ``edges`` has commit_hash and parent.  Commits on a cycle, or with one among
-    their ancestors, have no generation and are left out.
+    ``edges`` has commit_hash and parent.  ``commits`` has one row per commit_hash; where it has
+    repo_id and committed_at, slices follow them, which keeps parents near their children.
+    Commits on a cycle, or with one among their ancestors, have no generation and are left out.
     """
-    links = edges.select(F.col("commit_hash").alias("node"), F.col("parent").alias("to")).distinct()
-    fresh = cut_lineage(
-        commits.select(F.col("commit_hash").alias("node"))
-        .join(links.select("node"), "node", "left_anti").withColumn("gen", F.lit(1).cast("long")), "roots")
-    links = links.withColumns({"w": F.lit(1).cast("long"), "b": F.lit(0).cast("long")})
-    known, skipped = fresh, []
-    while True:
-        settled = F.col("gen").isNotNull()
-        links = links.join(fresh.withColumnRenamed("node", "to"), "to", "left").select(
-            "node", F.when(~settled, F.col("to")).alias("to"), "w",
-            F.greatest("b", F.col("gen") + F.col("w")).alias("b"))
-        nodes = cut_lineage(links.groupBy("node").agg(
-            F.count("to").alias("n"), F.max("b").alias("b"),
-            F.collect_list(F.when(F.col("to").isNotNull(), F.struct("to", "w"))).alias("open")), "nodes")
-        n = {r.n: r["count"] for r in nodes.groupBy(F.least("n", F.lit(2)).alias("n")).count().collect()}
-        if not n.get(0) and not n.get(1):
-            break  # nothing left, or nothing but cycles
-        fresh = nodes.where("n = 0").select("node", F.col("b").alias("gen"))
-        known = known.unionByName(fresh)
-        single = nodes.where("n = 1").select("node", F.col("open")[0]["to"].alias("to"),
-                                             F.col("open")[0]["w"].alias("w"), "b")
-        rules = _skip_runs(single)
-        skipped.append(rules)
-        if not n.get(2):
-            break
-        merges = nodes.where("n > 1").select("node", "b", F.explode("open").alias("o")).select(
-            "node", "o.to", "o.w", "b")
-        links = cut_lineage(
-            merges.join(rules.toDF("to", "to2", "w2", "b2"), "to", "left")
-            .select("node", F.coalesce("to2", "to").alias("to"),
-                    (F.col("w") + F.coalesce("w2", F.lit(0))).alias("w"),
-                    F.greatest("b", F.col("b2") + F.col("w")).alias("b"))
-            .groupBy("node", "to").agg(F.max("w").alias("w"), F.max("b").alias("b")), "merges")
-    for rules in reversed(skipped):
-        known = cut_lineage(known, "generations")
-        known = known.unionByName(
-            rules.join(known.withColumnRenamed("node", "to"), "to")
-            .select("node", F.greatest(F.col("gen") + F.col("w"), "b").alias("gen")))
-    return cut_lineage(known.withColumnRenamed("node", "commit_hash"), "generations")
+    order = [c for c in ("repo_id", "committed_at") if c in commits.columns]
+    parents = edges.groupBy("commit_hash").agg(F.collect_set("parent").alias("to"))
+    rules = commits.select("commit_hash", *order).join(parents, "commit_hash", "left").select(
+        F.col("commit_hash").alias("node"), *order, F.lit(1).cast("long").alias("b"),
+        F.coalesce("to", F.array().cast("array<string>")).alias("to"))
+    rules = cut_lineage(rules.withColumn("w", F.transform("to", lambda _: F.lit(1).cast("long"))), "rules")
+    known, later = None, []
+    while rows := rules.count():
+        slices = rules.repartitionByRange(-(-rows // SLICE_ROWS), *order, "node")
+        settled = cut_lineage(slices.mapInPandas(_settle, rules.schema), "slices")
+        fresh = settled.where(F.size("to") == 0).select("node", F.col("b").alias("gen"))
+        if fresh.isEmpty():
+            break  # nothing but cycles
+        known = fresh if known is None else known.unionByName(fresh)
+        rest = settled.where(F.size("to") > 0)
+        needed = rest.select(F.explode("to").alias("node")).distinct()
+        later.append(rest.join(needed, "node", "left_anti"))
+        rules = cut_lineage(_with_known(rest.join(needed, "node", "left_semi"), fresh), "rules")
+    if known is None:
+        return commits.select("commit_hash", F.lit(1).cast("long").alias("gen")).limit(0)
+    for rest in reversed(later):
+        if not rest.isEmpty():
+            known = cut_lineage(known.unionByName(
+                _with_known(rest, known).where(F.size("to") == 0).select("node", F.col("b").alias("gen"))),
+                "generations")
+    return known.withColumnRenamed("node", "commit_hash")

@@ -11,8 +11,9 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from commitlake.operators import chains as chains_module
+from commitlake.operators import generations
 from commitlake.operators.chains import ChainIndex
-from commitlake.operators.generations import generation_numbers
+from commitlake.operators.generations import generation_numbers, settle_slice
 from commitlake.operators.graph import CommitGraph
 from commitlake.plans import ancestry
 from commitlake.sources import SCHEMAS
@@ -50,8 +51,10 @@ def test_depths_and_generations(graph):
     assert _names(graph.generations.collect(), "gen") == GENERATION
 
 
-def test_generations_with_crossing_branches_and_cycles(spark):
+@pytest.mark.parametrize("rows", [7, 50_000])
+def test_generations_with_crossing_branches_and_cycles(spark, monkeypatch, rows):
     """Made-up graph: two branches that merge into each other, a cycle and its descendant."""
+    monkeypatch.setattr(generations, "SLICE_ROWS", rows)
     parents = {"a0": [], "b0": ["a0"], "x": ["y", "a0"], "y": ["z"], "z": ["x"], "below": ["x", "b0"],
                "p": ["q"], "q": ["p"], "twice": ["a0", "a0"]}
     for i in range(1, 8):
@@ -63,6 +66,34 @@ def test_generations_with_crossing_branches_and_cycles(spark):
     assert dict(map(tuple, generation_numbers(commits, edges).collect())) == want
 
 
+def test_slices_of_wide_histories_against_plain_recursion(monkeypatch):
+    """Made-up history in which many old branches stay open; half of it is settled before the rest."""
+    monkeypatch.setattr(generations, "MOST_OPEN", 3)
+    rng = random.Random(5)
+    parents = {i: rng.sample(range(i), min(i, rng.choice((1, 2, 2, 3)))) for i in range(600)}
+    want = {}
+    for i, ps in parents.items():
+        want[i] = 1 + max((want[p] for p in ps), default=0)
+    rules = {str(i): (1, {str(p): 1 for p in ps}) for i, ps in parents.items()}
+    low = settle_slice({c: r for c, r in rules.items() if int(c) < 300})
+    high = settle_slice({c: r for c, r in rules.items() if int(c) >= 300})
+    assert {c: b for c, (b, leads) in low.items() if not leads} == {str(i): want[i] for i in range(300)}
+    assert any(len(leads) > generations.MOST_OPEN for _, leads in high.values())
+    assert {c: b for c, (b, _) in settle_slice(low | high).items()} == {str(i): n for i, n in want.items()}
+
+
+def test_two_branches_that_cross_a_thousand_times(spark):
+    """Made-up history: each of two branches merges the other after every commit."""
+    parents = {"a0": [], "b0": ["a0"]}
+    for i in range(1, 1000):
+        parents |= {f"a{i}": [f"a{i - 1}", f"b{i - 1}"], f"b{i}": [f"b{i - 1}", f"a{i}"]}
+    commits = spark.createDataFrame([(c,) for c in parents], "commit_hash string")
+    edges = spark.createDataFrame([(c, p) for c, ps in parents.items() for p in ps],
+                                  "commit_hash string, parent string")
+    found = dict(map(tuple, generation_numbers(commits, edges).collect()))
+    assert len(found) == 2000 and found["b999"] == 2000
+
+
 def _reached(start: str, parents: dict) -> set[str]:
     seen, todo = set(), [start]
     while todo:
