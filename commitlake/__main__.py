@@ -13,14 +13,14 @@ import argparse
 import sys
 
 from commitlake.plans import (ancestry, arrivals, changes, content, copies, diffs, history, ingest,
-                              integrity, pushes, releases, renames, search, summary, tree_ids)
+                              integrity, merges, pushes, releases, renames, search, summary, tree_ids)
 from commitlake.session import build_session
 from commitlake.streaming import counts, push_log
 
 JOBS = {
     fn.__name__.removesuffix("_job"): fn
     for module in (history, pushes, content, changes, integrity, summary, ancestry, arrivals,
-                   releases, tree_ids, copies, search, diffs, renames, ingest, counts, push_log)
+                   releases, tree_ids, merges, copies, search, diffs, renames, ingest, counts, push_log)
     for name, fn in vars(module).items()
     if name.endswith("_job") and not name.startswith("_") and callable(fn)
 }
