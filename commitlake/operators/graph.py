@@ -14,8 +14,8 @@ spreads evenly across partitions, and chains are covered by pointer jumping:
   one join per level.
 * Histories through all parents are followed along whole chains, see
   :mod:`commitlake.operators.chains`.
-* Generation numbers (longest path from a root) come from contracting the
-  graph, see :mod:`commitlake.operators.generations`.
+* Generation numbers (longest path from a root) are settled in bounded slices of
+  the graph, see :mod:`commitlake.operators.generations`.
 
 Intermediate results are checkpointed to the shared checkpoint folder every
 round, so lineage stays short and a lost executor costs at most one round.
