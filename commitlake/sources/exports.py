@@ -72,6 +72,14 @@ def export_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def export_stream_path(base_dir: str, name: str) -> str:
+    """``export_path`` for a stream, whether the export is one file or a folder of files.
+
+    A stream takes a plain path for a folder, and a pattern for either.
+    """
+    return f"{export_path(base_dir, name)[:-1]}[t]"
+
+
 def read_export(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one export as a batch DataFrame with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(export_path(base_dir, name))
@@ -84,7 +92,7 @@ def read_stream(spark: SparkSession, source: str, name: str,
 
     ``source`` is a folder that new export files land in; ``file_glob``
     restricts it to matching file names.  Files are taken oldest first, so
-    rows arrive in file order.
+    rows arrive in file order.  See ``export_stream_path`` for an export that is complete.
     """
     reader = spark.readStream.schema(SCHEMAS[name]).option("latestFirst", "false")
     if max_files_per_trigger:

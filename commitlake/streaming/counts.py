@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from commitlake.functions.tags import is_tag
 from commitlake.functions.timecols import utc_date, utc_hour
 from commitlake.session import scratch_path
-from commitlake.sources.exports import read_stream
+from commitlake.sources.exports import export_stream_path, read_stream
 
 
 def _start(counts: DataFrame, table_dir: str, checkpoint_dir: str,
@@ -89,8 +89,8 @@ def hourly_commits_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_pushes_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``ref_updates.parquet`` under ``data_dir`` to the end and return the counts."""
     run = scratch_path(spark, "daily_pushes")
-    start_daily_pushes(spark, data_dir, f"{run}/table", f"{run}/checkpoint",
-                       file_glob="ref_updates.parquet").awaitTermination()
+    start_daily_pushes(spark, export_stream_path(data_dir, "ref_updates"), f"{run}/table",
+                       f"{run}/checkpoint").awaitTermination()
     return read_daily_pushes(spark, f"{run}/table")
 
 

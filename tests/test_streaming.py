@@ -58,3 +58,13 @@ def test_registered_stream_jobs_read_whole_table(spark, small_dir):
     assert_same_rows(SC.daily_pushes_stream_job(spark, small_dir),
                      SC.DAILY_PUSHES_STREAM_SQL, small_dir)
     assert_same_rows(PL.push_log_stream_job(spark, small_dir), PL.PUSH_LOG_STREAM_SQL, small_dir)
+
+
+JOBS = [("ref_updates", SC.daily_pushes_stream_job, SC.DAILY_PUSHES_STREAM_SQL)]
+
+
+@pytest.mark.parametrize("table,job,sql", JOBS, ids=[j[1].__name__ for j in JOBS])
+def test_stream_jobs_read_an_export_that_is_a_folder(spark, small_dir, table, job, sql):
+    folder = tempfile.mkdtemp(prefix="stream-folder-")
+    _split(export_path(small_dir, table), export_path(folder, table), parts=3, first=3)
+    assert_same_rows(job(spark, folder), sql, small_dir)
