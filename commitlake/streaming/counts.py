@@ -81,8 +81,8 @@ def read_daily_pushes(spark: SparkSession, table_dir: str) -> DataFrame:
 def hourly_commits_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``commits.parquet`` under ``data_dir`` to the end and return the counts."""
     run = scratch_path(spark, "hourly_commits")
-    start_hourly_commits(spark, data_dir, f"{run}/table", f"{run}/checkpoint",
-                         file_glob="commits.parquet").awaitTermination()
+    start_hourly_commits(spark, export_stream_path(data_dir, "commits"), f"{run}/table",
+                         f"{run}/checkpoint").awaitTermination()
     return read_hourly_commits(spark, f"{run}/table")
 
 
