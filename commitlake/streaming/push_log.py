@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from commitlake.session import scratch_path
-from commitlake.sources.exports import read_stream
+from commitlake.sources.exports import export_stream_path, read_stream
 
 
 def start_push_log(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
@@ -30,8 +30,8 @@ def start_push_log(spark: SparkSession, source: str, table_dir: str, checkpoint_
 def push_log_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``ref_updates.parquet`` under ``data_dir`` to the end; return the push table."""
     run = scratch_path(spark, "push_log")
-    start_push_log(spark, data_dir, f"{run}/table", f"{run}/checkpoint",
-                   file_glob="ref_updates.parquet").awaitTermination()
+    start_push_log(spark, export_stream_path(data_dir, "ref_updates"), f"{run}/table",
+                   f"{run}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{run}/table")
 
 

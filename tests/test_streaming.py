@@ -61,7 +61,8 @@ def test_registered_stream_jobs_read_whole_table(spark, small_dir):
 
 
 JOBS = [("commits", SC.hourly_commits_stream_job, SC.HOURLY_COMMITS_STREAM_SQL),
-        ("ref_updates", SC.daily_pushes_stream_job, SC.DAILY_PUSHES_STREAM_SQL)]
+        ("ref_updates", SC.daily_pushes_stream_job, SC.DAILY_PUSHES_STREAM_SQL),
+        ("ref_updates", PL.push_log_stream_job, PL.PUSH_LOG_STREAM_SQL)]
 
 
 @pytest.mark.parametrize("table,job,sql", JOBS, ids=[j[1].__name__ for j in JOBS])
