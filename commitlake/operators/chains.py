@@ -64,35 +64,44 @@ class ChainIndex:
         self.graph = graph
 
     @cached_property
-    def places(self) -> DataFrame:
-        """(commit_hash, chain, depth): a chain is named by its deepest commit."""
-        deepest = self.graph.depths.select(
-            F.col("commit_hash").alias("c"), F.struct("depth", "commit_hash").alias("tip"))
+    def numbered_places(self) -> DataFrame:
+        """``places`` with the number c of each commit."""
+        descents = self.graph.descents
+        deepest = descents.select("c", F.struct("depth", "c").alias("tip"))
         for level in self.graph.levels:
             # So far a commit knows its descendants up to 2^k steps away; those know theirs.
             further = level.join(deepest, "c").select(F.col("j").alias("c"), "tip")
             deepest = cut_lineage(deepest.unionByName(further).groupBy("c").agg(
                 F.max("tip").alias("tip")), "tips")
+        return cut_lineage(descents.join(deepest, "c").select(
+            "c", "commit_hash", F.col("tip.c").alias("chain"), "depth"), "chains")
+
+    @property
+    def places(self) -> DataFrame:
+        """(commit_hash, chain, depth): a chain is named by the number of its deepest commit."""
+        return self.numbered_places.drop("c")
+
+    @cached_property
+    def crossings(self) -> DataFrame:
+        """(chain, depth, to_chain, to_depth, idx) for each edge that leads to another chain."""
+        place = self.numbered_places.select("c", "chain", "depth")
         return cut_lineage(
-            self.graph.depths.join(deepest.withColumnRenamed("c", "commit_hash"), "commit_hash")
-            .select("commit_hash", F.col("tip.commit_hash").alias("chain"), "depth"), "chains")
+            self.graph.numbered_edges.select("c", "p", "idx").join(place, "c")
+            .join(place.toDF("p", "to_chain", "to_depth"), "p")
+            .where("chain <> to_chain").drop("c", "p"), "crossings")
 
     @cached_property
     def links(self) -> DataFrame:
         """(chain, depth, to_chain, to_depth): whoever has the first place has the second too."""
-        parent = self.places.select(F.col("commit_hash").alias("parent"),
-                                    F.col("chain").alias("to_chain"), F.col("depth").alias("to_depth"))
-        return cut_lineage(
-            self.graph.edges.join(self.places, "commit_hash").join(parent, "parent")
-            .where("chain <> to_chain").groupBy("chain", "depth", "to_chain")
-            .agg(F.max("to_depth").alias("to_depth")), "links")
+        return cut_lineage(self.crossings.groupBy("chain", "depth", "to_chain")
+                           .agg(F.max("to_depth").alias("to_depth")), "links")
 
     @cached_property
     def totals(self) -> DataFrame:
         """(chain, depth, n_commits, n_merges): how many a chain holds up to each depth."""
-        merge = (F.size("parent_hashes") >= 2).cast("long")
-        rows = self.places.join(self.graph.commits, "commit_hash").select(
-            "chain", "depth", F.shiftright("depth", BUCKET_BITS).alias("bucket"), merge.alias("merge"))
+        merges = self.graph.numbered.select("c", (F.size("parent_hashes") >= 2).cast("long").alias("merge"))
+        rows = self.numbered_places.select("c", "chain", "depth").join(merges, "c").select(
+            "chain", "depth", F.shiftright("depth", BUCKET_BITS).alias("bucket"), "merge")
         earlier = Window.partitionBy("chain").orderBy("bucket")
         buckets = rows.groupBy("chain", "bucket").agg(F.count("*").alias("n"), F.sum("merge").alias("m"))
         buckets = buckets.select("chain", "bucket", *((F.sum(c).over(earlier) - F.col(c)).alias(c) for c in "nm"))
@@ -103,14 +112,10 @@ class ChainIndex:
             .select("chain", "depth", (F.col("n") + F.col("n_here")).alias("n_commits"),
                     (F.col("m") + F.col("m_here")).alias("n_merges")), "chain-totals")
 
-    @cached_property
+    @property
     def feet(self) -> DataFrame:
         """(chain, to_chain, to_depth): where a chain's first parents go on."""
-        parent = self.places.select(F.col("commit_hash").alias("parent"),
-                                    F.col("chain").alias("to_chain"), F.col("depth").alias("to_depth"))
-        return cut_lineage(
-            self.graph.edges.where("idx = 0").join(self.places, "commit_hash").join(parent, "parent")
-            .where("chain <> to_chain").select("chain", "to_chain", "to_depth"), "feet")
+        return self.crossings.where("idx = 0").select("chain", "to_chain", "to_depth")
 
     def nearest_writer(self, queries: DataFrame, writes: DataFrame) -> DataFrame:
         """(qid, writer): the nearest first-parent ancestor, or the start itself, that wrote a path.

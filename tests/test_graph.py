@@ -51,6 +51,12 @@ def test_depths_and_generations(graph):
     assert _names(graph.generations.collect(), "gen") == GENERATION
 
 
+def test_rounds_over_all_commits_move_numbers_only(graph):
+    chains = ChainIndex(graph)
+    for table in [*graph.levels, chains.crossings, chains.links, chains.totals]:
+        assert {kind for _, kind in table.dtypes} <= {"bigint", "int"}
+
+
 @pytest.mark.parametrize("rows", [7, 50_000])
 def test_generations_with_crossing_branches_and_cycles(spark, monkeypatch, rows):
     """Made-up graph: two branches that merge into each other, a cycle and its descendant."""
