@@ -45,10 +45,10 @@ def changed_versions(changes: DataFrame, graph: CommitGraph) -> DataFrame:
 
     parents = graph.edges.where("idx = 0").select(F.col("commit_hash").alias("node"),
                                                   F.col("parent").alias("start"))
-    asked = touched.join(parents, "node").withColumn("qid", F.concat_ws("\u0000", "node", "path"))
+    asked = touched.join(parents, "node").withColumn("qid", F.struct("node", "path"))
     earlier = ChainIndex(graph).nearest_writer(asked.select("qid", "start", "path"),
                                                history.select("path", "node"))
-    before = deciding(asked.join(earlier, "qid").select("node", "path", "writer"))
+    before = deciding(earlier.select("qid.*", "writer"))
     after = deciding(touched.withColumn("writer", F.col("node")))
     return after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
 

@@ -182,6 +182,19 @@ def test_nearest_writer(graph, spark):
     assert got == {"q1": _h("C"), "q2": _h("C"), "q3": _h("G"), "q5": _h("A")}
 
 
+def test_writer_search_moves_numbers_only(graph, spark, monkeypatch):
+    kinds, write = {}, chains_module.cut_lineage
+
+    def noted(df, name):
+        kinds.setdefault(name, set()).update(kind for _, kind in df.dtypes)
+        return write(df, name)
+    monkeypatch.setattr(chains_module, "cut_lineage", noted)
+    writes = spark.createDataFrame([("f", _h("A"))], "path string, node string")
+    asked = spark.createDataFrame([("q", _h("G"), "f")], "qid string, start string, path string")
+    assert [tuple(r) for r in ChainIndex(graph).nearest_writer(asked, writes).collect()] == [("q", _h("A"))]
+    assert [kinds[name] for name in ("writes", "open-queries", "writers")] == [{"bigint"}] * 3
+
+
 def test_tree_at_given_commits(graph, spark):
     """B renames a file that A added; C brings its name back and deletes another; D is a side branch."""
     rows = [("A", "old", "A", None, "1"), ("A", "gone", "A", None, "2"), ("B", "new", "R", "old", "1"),
