@@ -10,6 +10,8 @@ never a large group to one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -219,15 +221,16 @@ def version_labels_in_messages(commits: DataFrame) -> DataFrame:
 def distinct_authors_approx(commits: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct author identities per repository, plus an overall row.
 
-    HyperLogLog++ sketches are merged map-side, so each task ships one small
-    sketch per repository however many commits it holds.  The overall row
-    (``repo_id`` null) comes from the same pass via ROLLUP.
+    A HyperLogLog sketch grows with its number of authors, so the many small
+    repositories take little memory.  The overall row (``repo_id`` null) merges
+    the sketches of all repositories.  ``rsd`` is the relative standard error.
     """
     ident = (commits.select("repo_id", author_identity("author_email").alias("identity"))
              .where(F.col("identity").isNotNull()))
-    return (ident.rollup("repo_id")
-            .agg(F.approx_count_distinct("identity", rsd).alias("n_authors"))
-            .select("repo_id", F.col("n_authors").cast("long")))
+    registers_log2 = math.ceil(2 * math.log2(1.04 / rsd))
+    sketches = ident.groupBy("repo_id").agg(F.hll_sketch_agg("identity", registers_log2).alias("sketch"))
+    return (sketches.rollup("repo_id").agg(F.hll_union_agg("sketch").alias("sketch"))
+            .select("repo_id", F.hll_sketch_estimate("sketch").alias("n_authors")))
 
 
 repo_commit_shape_job = job_of(repo_commit_shape, "repos", "commits")

@@ -69,3 +69,9 @@ def test_distinct_authors_within_error(spark, medium_dir):
     assert set(got) == set(exact)
     close = sum(abs(got[k] - v) <= 0.05 * v for k, v in exact.items())
     assert close >= 0.95 * len(exact)
+
+
+def test_distinct_authors_do_not_hold_a_full_sketch_per_repository(spark, medium_dir):
+    """Object aggregation keeps few repositories in memory at once, and small sketches stay small."""
+    plan = H.distinct_authors_approx_job(spark, medium_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate(keys=[repo_id" in plan and " HashAggregate(" not in plan
