@@ -35,28 +35,6 @@ def each_depth(rows: DataFrame, low: Column, high: Column) -> DataFrame:
             .drop("_low", "_high", "_block"))
 
 
-def least_from_above(events: DataFrame, points: DataFrame, keys: tuple[str, ...] = ("chain",)) -> DataFrame:
-    """``points`` with ``value``: the least of the events with the same keys at their depth or deeper.
-
-    ``events`` has the keys, depth and value (any orderable type), ``points`` the keys and
-    depth.  Points below no event are left out.
-    """
-    bucket = F.shiftright("depth", BUCKET_BITS)
-    point = F.struct(*[c for c in points.columns if c not in (*keys, "depth")])
-    both = (events.select(*keys, "depth", "value", F.lit(None).alias("point"))
-            .unionByName(points.select(*keys, "depth", F.lit(None).alias("value"), point.alias("point")))
-            .withColumn("bucket", bucket))
-    deeper = (Window.partitionBy(*keys).orderBy(F.desc("bucket"))
-              .rowsBetween(Window.unboundedPreceding, -1))
-    beyond = (both.groupBy(*keys, "bucket").agg(F.min("value").alias("value"))
-              .select(*keys, "bucket", F.min("value").over(deeper).alias("beyond")))
-    # The default frame takes in all rows of the same depth.
-    within = Window.partitionBy(*keys, "bucket").orderBy(F.desc("depth"))
-    return (both.withColumn("here", F.min("value").over(within)).where("point IS NOT NULL")
-            .join(beyond, [*keys, "bucket"])
-            .select(*keys, "depth", "point.*", F.least("here", "beyond").alias("value")).where("value IS NOT NULL"))
-
-
 class ChainIndex:
     """Chains and links of a commit graph.  Commits on a cycle of first parents are left out."""
 
@@ -65,7 +43,7 @@ class ChainIndex:
 
     @cached_property
     def numbered_places(self) -> DataFrame:
-        """``places`` with the number c of each commit."""
+        """``places`` with the number c of each commit and the root of its first parents."""
         descents = self.graph.descents
         deepest = descents.select("c", F.struct("depth", "c").alias("tip"))
         for level in self.graph.levels:
@@ -74,12 +52,12 @@ class ChainIndex:
             deepest = cut_lineage(deepest.unionByName(further).groupBy("c").agg(
                 F.max("tip").alias("tip")), "tips")
         return cut_lineage(descents.join(deepest, "c").select(
-            "c", "commit_hash", F.col("tip.c").alias("chain"), "depth"), "chains")
+            "c", "commit_hash", "root", F.col("tip.c").alias("chain"), "depth"), "chains")
 
     @property
     def places(self) -> DataFrame:
         """(commit_hash, chain, depth): a chain is named by the number of its deepest commit."""
-        return self.numbered_places.drop("c")
+        return self.numbered_places.select("commit_hash", "chain", "depth")
 
     @cached_property
     def crossings(self) -> DataFrame:
@@ -117,36 +95,75 @@ class ChainIndex:
         """(chain, to_chain, to_depth): where a chain's first parents go on."""
         return self.crossings.where("idx = 0").select("chain", "to_chain", "to_depth")
 
+    @cached_property
+    def tall(self) -> DataFrame:
+        """(chain): the chains that reach over several buckets of depths, whether counted up or down."""
+        def bucket(depth: Column) -> Column:
+            return F.shiftright(depth, BUCKET_BITS)
+
+        low, high = F.col("low"), F.col("high")
+        return cut_lineage(
+            self.numbered_places.groupBy("chain").agg(F.min("depth").alias("low"), F.max("depth").alias("high"))
+            .where((bucket(low) < bucket(high)) | (bucket(-high) < bucket(-low))).select("chain"), "tall-chains")
+
+    def least_from_above(self, events: DataFrame, points: DataFrame, keys: tuple[str, ...] = ("chain",)) -> DataFrame:
+        """``points`` with ``value``: the least of the events with the same keys at their depth or deeper.
+
+        ``events`` has the keys, depth and value (any orderable type), ``points`` the keys and
+        depth.  The value is null for points below no event.  Only on tall chains can an event
+        lie in another bucket than the points below it.
+        """
+        bucket = F.shiftright("depth", BUCKET_BITS)
+        point = F.struct(*[c for c in points.columns if c not in (*keys, "depth")])
+        both = (events.select(*keys, "depth", "value", F.lit(None).alias("point"))
+                .unionByName(points.select(*keys, "depth", F.lit(None).alias("value"), point.alias("point")))
+                .withColumn("bucket", bucket))
+        deeper = (Window.partitionBy(*keys).orderBy(F.desc("bucket"))
+                  .rowsBetween(Window.unboundedPreceding, -1))
+        beyond = (both.join(self.tall, "chain", "left_semi").groupBy(*keys, "bucket").agg(F.min("value").alias("value"))
+                  .select(*keys, "bucket", F.min("value").over(deeper).alias("beyond")).where("beyond IS NOT NULL"))
+        # The default frame takes in all rows of the same depth.
+        within = Window.partitionBy(*keys, "bucket").orderBy(F.desc("depth"))
+        return (both.withColumn("here", F.min("value").over(within)).where("point IS NOT NULL")
+                .join(beyond, [*keys, "bucket"], "left")
+                .select(*keys, "depth", "point.*", F.least("here", "beyond").alias("value")))
+
+    def nearest_writes(self, points: DataFrame, writes: DataFrame) -> DataFrame:
+        """``points`` moved to the nearest write of ``p`` at their place or among its first-parent ancestors.
+
+        Both have p (the number of a path), chain and depth.  Each round looks along the chain of
+        every open point at once and moves those without a write on to the chain below.  Points
+        without any write are left out.
+        """
+        # Depths are negated, as the nearest write lies below a start and not above.
+        events = writes.select("p", "chain", (-F.col("depth")).alias("depth")).withColumn("value", F.col("depth"))
+        open_, found = points.withColumn("depth", -F.col("depth")), []
+        while True:
+            looked = cut_lineage(self.least_from_above(events, open_, ("chain", "p")).drop("depth"), "writers")
+            found.append(looked.where("value IS NOT NULL").withColumn("depth", -F.col("value")).drop("value"))
+            open_ = cut_lineage(looked.where("value IS NULL").drop("value").join(self.feet, "chain").drop("chain")
+                                .withColumnsRenamed({"to_chain": "chain", "to_depth": "depth"})
+                                .withColumn("depth", -F.col("depth")), "open-queries")
+            if open_.isEmpty():
+                return reduce(DataFrame.unionByName, found)
+
     def nearest_writer(self, queries: DataFrame, writes: DataFrame) -> DataFrame:
         """(qid, writer): the nearest first-parent ancestor, or the start itself, that wrote a path.
 
-        ``queries`` has qid, start (a commit) and path, ``writes`` path and node.  Each round
-        looks along the chain of every open query at once and moves those without a
-        write on to the chain below.  Queries without a writer are left out.
+        ``queries`` has qid, start (a commit) and path, ``writes`` path and node.  Queries
+        without a writer are left out.
         """
         # Every round handles all open queries, so queries and paths have numbers, q and p.
         paths = cut_lineage(writes.select("path").distinct().withColumn(
             "p", F.monotonically_increasing_id()), "paths")
         asked = cut_lineage(queries.select("qid", "start", "path").withColumn(
             "q", F.monotonically_increasing_id()), "queries")
-        # Depths are negated, as the nearest write lies below a start and not above.
-        placed = self.places.select("commit_hash", "chain", (-F.col("depth")).alias("depth"))
         events = cut_lineage(
-            writes.join(placed, writes["node"] == placed["commit_hash"]).join(paths, "path")
-            .select("p", "chain", "depth").distinct(), "writes").withColumn("value", F.col("depth"))
-        open_ = cut_lineage(asked.select("q", "start", "path").join(paths, "path").join(
-            placed, F.col("start") == placed["commit_hash"]).select("q", "p", "chain", "depth"), "open-queries")
-        found = []
-        while not open_.isEmpty():
-            hits = cut_lineage(least_from_above(events, open_, ("chain", "p"))
-                               .select("q", "chain", F.col("value").alias("depth")), "writers")
-            found.append(hits)
-            open_ = cut_lineage(open_.join(hits, "q", "left_anti").join(self.feet, "chain").select(
-                "q", "p", F.col("to_chain").alias("chain"), (-F.col("to_depth")).alias("depth")),
-                "open-queries")
-        if not found:
-            return queries.selectExpr("qid", "start AS writer").limit(0)
-        return (reduce(DataFrame.unionByName, found).join(placed, ["chain", "depth"])
+            writes.join(self.places, writes["node"] == F.col("commit_hash")).join(paths, "path")
+            .select("p", "chain", "depth").distinct(), "writes")
+        points = cut_lineage(asked.select("q", "start", "path").join(paths, "path").join(
+            self.places, F.col("start") == F.col("commit_hash")).select("q", "p", "chain", "depth"), "open-queries")
+        return (self.nearest_writes(points, events).join(self.places, ["chain", "depth"])
                 .join(asked.select("q", "qid"), "q").select("qid", F.col("commit_hash").alias("writer")))
 
     def last_merged_writer(self, queries: DataFrame, writes: DataFrame) -> DataFrame:
@@ -206,11 +223,12 @@ class ChainIndex:
                           .agg(F.min("value").alias("value")), "values")
         events, state = own, None
         while True:
-            carried = least_from_above(events, self.links).select(
+            carried = self.least_from_above(events, self.links).where("value IS NOT NULL").select(
                 F.col("to_chain").alias("chain"), F.col("to_depth").alias("depth"), "value")
             events = cut_lineage(own.unionByName(carried).groupBy("chain", "depth").agg(
                 F.min("value").alias("value")), "values")
             now = events.agg(F.count("*"), F.sum(F.xxhash64("chain", "depth", "value").cast("decimal(38,0)"))).first()
             if now == state:
-                return least_from_above(events, self.places).select("commit_hash", "value")
+                return self.least_from_above(events, self.places).where("value IS NOT NULL").select(
+                    "commit_hash", "value")
             state = now

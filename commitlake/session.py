@@ -72,5 +72,5 @@ def cut_lineage(df: DataFrame, name: str = "step") -> DataFrame:
     and a lost executor only costs the current round.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")  # hashes shrink by half, which faster codecs leave as they are
     return df.sparkSession.read.parquet(path)

@@ -9,6 +9,7 @@ import re
 
 import pytest
 
+from commitlake.plans import tree_ids
 from commitlake.plans.tree_ids import EMPTY_TREE, commit_tree_ids, commit_tree_ids_job
 from commitlake.sources import SCHEMAS, read_export
 
@@ -95,3 +96,15 @@ def test_ids_of_the_tool_and_trees_it_cannot_store(spark):
     assert got["c4"] == got["c6"] == got["c7"] == (None, 4)
     none = commit_tree_ids(commits.limit(0), changes.limit(0))
     assert none.count() == 0
+
+
+def test_entries_are_searched_by_number(spark, monkeypatch):
+    """Entries outnumber changes by far, so none carries a hash or a path."""
+    kinds, write = {}, tree_ids.cut_lineage
+    monkeypatch.setattr(tree_ids, "cut_lineage",
+                        lambda rows, name: kinds.update({name: {t for _, t in rows.dtypes}}) or write(rows, name))
+    t0 = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    commits = spark.createDataFrame([("c", 1, [], "a", None, t0, t0, 0, "")], SCHEMAS["commits"])
+    changes = spark.createDataFrame([], SCHEMAS["file_changes"])
+    assert commit_tree_ids(commits, changes).first().tree_id == EMPTY_TREE
+    assert kinds["entries"] <= {"bigint", "int"}
