@@ -208,3 +208,21 @@ def test_tree_at_given_commits(graph, spark):
             ("E", "old", "3"), ("E", "new", "1"),
             ("D", "old", "1"), ("D", "gone", "2"), ("D", "side", "4"), ("D", "copy", None)}
     assert sorted(map(str, ((_h(c), p, b) for c, p, b in want))) == sorted(str(tuple(r)) for r in got)
+
+
+def test_branch_comparison_builds_one_graph(spark, monkeypatch):
+    """Common ancestors and trees are read from the same graph, which is costly to build."""
+    built = []
+    monkeypatch.setattr(ancestry, "CommitGraph", lambda commits: built.append(1) or CommitGraph(commits))
+    t0 = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    commits = spark.createDataFrame([(c, 1, ps, "a", None, t0, t0, 0, "") for c, ps in (
+        ("root", []), ("left", ["root"]), ("right", ["root"]))], SCHEMAS["commits"])
+    changes = spark.createDataFrame([(c, "f", "M", None, c, 1) for c in ("root", "left", "right")],
+                                    "commit_hash string, path string, change_type string, old_path string, "
+                                    "blob_hash string, size_bytes long")
+    pushes = spark.createDataFrame([(1, f"refs/heads/{c}", t0, None, c, "a") for c in ("left", "right")],
+                                   "repo_id long, ref_name string, pushed_at timestamp, old_hash string, "
+                                   "new_hash string, pusher string")
+    found = ancestry.conflicting_paths(pushes, changes, commits).collect()
+    assert [(r.path, r.base_blob, r.blob_a, r.blob_b) for r in found] == [("f", "root", "left", "right")]
+    assert len(built) == 1
