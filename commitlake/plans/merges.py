@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from commitlake.operators.chains import ChainIndex
 from commitlake.operators.dedup import VERSION_KEY
 from commitlake.operators.diff import merge_udf
+from commitlake.operators.graph import CommitGraph
 from commitlake.plans.ancestry import (_BRANCH_HEADS_CTE, _GRAPH_CTE, _MERGE_BASES_CTE, _TREE_CTE,
                                        head_tree_decisions, merge_bases)
 from commitlake.plans.content import file_versions
@@ -29,9 +31,10 @@ def trial_merges(repos: DataFrame, pushes: DataFrame, commits: DataFrame, change
     """
     targets = repos.where("default_branch IS NOT NULL").select(
         "repo_id", F.concat(F.lit("refs/heads/"), "default_branch").alias("ref_name")).distinct()
+    chains = ChainIndex(CommitGraph(commits))
     into_a = F.col("ref_name") == F.col("ref_a")
     pairs = cut_lineage(
-        merge_bases(pushes, commits, targets).where(F.size("base_hashes") > 0).join(targets, "repo_id").select(
+        merge_bases(pushes, commits, targets, chains).where(F.size("base_hashes") > 0).join(targets, "repo_id").select(
             "repo_id", F.when(into_a, F.col("ref_b")).otherwise(F.col("ref_a")).alias("ref_name"),
             F.col("base_hashes")[0].alias("base"),
             F.when(into_a, F.col("head_a")).otherwise(F.col("head_b")).alias("target"),
@@ -42,7 +45,7 @@ def trial_merges(repos: DataFrame, pushes: DataFrame, commits: DataFrame, change
         "repo_id", "ref_name", "base_hash", "at.*")
     heads = read.select("head_hash").distinct().withColumns(
         {"repo_id": F.lit(None).cast("long"), "ref_name": F.lit(None).cast("string")})
-    tree = head_tree_decisions(heads, changes, commits).select(
+    tree = head_tree_decisions(heads, changes, commits, chains).select(
         "head_hash", "path", F.struct("blob_hash", "version_commit").alias("file")).where("file.blob_hash IS NOT NULL")
     files = read.join(tree, "head_hash").groupBy("repo_id", "ref_name", "base_hash", "path").agg(
         *(F.max(F.when(F.col("side") == side, F.col("file"))).alias(side) for side in SIDES))
