@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.operators.chains import ChainIndex
@@ -12,45 +12,44 @@ from commitlake.plans.ancestry import _GRAPH_CTE, _TREE_CTE, tree_events
 from commitlake.plans.jobs import job_of
 from commitlake.session import cut_lineage
 
-PATH_GROUPS = 256  # a commit may change millions of paths; they are summed up in two steps
+SUMS = [f"s{i}" for i in range(8)]
 
 
-def _line_id(text: Column) -> Column:
-    """A line, or the digest of a long one behind a newline, which no line holds."""
-    return F.when(F.octet_length(text) > 64, F.concat(F.lit("\n"), F.sha2(text, 256))).otherwise(text)
+def line_sums(lines: DataFrame) -> DataFrame:
+    """(commit_hash, path, s0 to s7): the digests of a version's lines, added up.
 
-
-def _digest(*parts: str) -> Column:
-    """One digest for the group's distinct rows, whatever their order."""
-    return F.sha2(F.to_json(F.array_sort(F.collect_list(F.struct(*parts)))), 256)
+    A digest covers the path and the text, and its eight parts are summed up as numbers of their own.  So
+    what a change adds and takes away follows from the sums of both versions, whatever the
+    order of their lines, and no line has to be compared with another.
+    """
+    digest = F.sha2(F.concat(F.octet_length("path").cast("string"), F.lit(":"), "path",
+                             F.coalesce(F.concat(F.lit("="), "text"), F.lit(""))), 256)
+    parts = distinct_lines(lines).select(*VERSION_KEY, digest.alias("digest")).select(
+        *VERSION_KEY, *(F.conv(F.substring("digest", 8 * i + 1, 8), 16, 10).cast("long").alias(s)
+                        for i, s in enumerate(SUMS)))
+    return parts.groupBy(*VERSION_KEY).agg(*(F.sum(s).alias(s) for s in SUMS))
 
 
 def changed_versions(changes: DataFrame, graph: CommitGraph) -> DataFrame:
     """The file versions on both sides of each change of a commit with at most one parent.
 
-    Returns node, path, sign (1 after the commit, -1 before it) and the version as
-    commit_hash and version_path.  An absent file has no row.
+    Returns node, sign (1 after the commit, -1 before it) and the version as
+    commit_hash and path.  An absent file has no row.
     """
-    events = cut_lineage(tree_events(changes).join(
-        graph.commits.where(F.size("parent_hashes") < 2).select(F.col("commit_hash").alias("node")),
-        "node", "left_semi"), "single-parent-events")
-    touched = events.select("node", "path").distinct()
     # An earlier merge may have decided what a path held, so all commits' events count before.
-    history = cut_lineage(tree_events(changes), "tree-events")
-
-    def deciding(found: DataFrame) -> DataFrame:
-        return (found.join(history.withColumnRenamed("node", "writer"), ["writer", "path"])
-                .groupBy("node", "path", "writer").agg(F.min(F.struct("kind", "present")).alias("d"))
-                .where("d.present").select("node", "path", F.col("writer").alias("commit_hash")))
-
-    parents = graph.edges.where("idx = 0").select(F.col("commit_hash").alias("node"),
-                                                  F.col("parent").alias("start"))
-    asked = touched.join(parents, "node").withColumn("qid", F.struct("node", "path"))
-    earlier = ChainIndex(graph).nearest_writer(asked.select("qid", "start", "path"),
-                                               history.select("path", "node"))
-    before = deciding(earlier.select("qid.*", "writer"))
-    after = deciding(touched.withColumn("writer", F.col("node")))
-    return after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+    history = cut_lineage(tree_events(changes).groupBy("node", "path").agg(
+        F.min(F.struct("kind", "present")).alias("d")).select("node", "path", "d.present"), "tree-events")
+    single = graph.commits.where(F.size("parent_hashes") < 2).select(F.col("commit_hash").alias("node"))
+    after = history.where("present").join(single, "node", "left_semi").select(
+        "node", F.lit(1).alias("sign"), F.col("node").alias("commit_hash"), "path")
+    parents = graph.edges.where("idx = 0").join(single, F.col("commit_hash") == F.col("node")).select(
+        "node", F.col("parent").alias("start"))
+    asked = history.select("node", "path").join(parents, "node").select(
+        F.struct("node", "path").alias("qid"), "start", "path")
+    earlier = ChainIndex(graph).nearest_writer(asked, history.select("path", "node"))
+    before = earlier.select("qid.*", F.col("writer").alias("commit_hash")).join(
+        history.where("present").select(F.col("node").alias("commit_hash"), "path"), VERSION_KEY, "left_semi")
+    return after.unionByName(before.select("node", F.lit(-1).alias("sign"), *VERSION_KEY))
 
 
 def copied_commits(commits: DataFrame, changes: DataFrame, lines: DataFrame) -> DataFrame:
@@ -62,18 +61,12 @@ def copied_commits(commits: DataFrame, changes: DataFrame, lines: DataFrame) ->
     earliest commit with the same change.
     """
     graph = CommitGraph(commits)
-    sides = cut_lineage(changed_versions(changes, graph), "changed-versions")
-    texts = distinct_lines(lines).select(*VERSION_KEY, _line_id(F.col("text")).alias("line"))
-    incomplete = (sides.join(lines.select(*VERSION_KEY).distinct(), VERSION_KEY, "left_anti")
-                  .select("node").distinct())
-    difference = (sides.join(texts, VERSION_KEY)
-                  .groupBy("node", "path", "line").agg(F.sum("sign").alias("n")).where("n <> 0"))
+    difference = (changed_versions(changes, graph).join(line_sums(lines), VERSION_KEY, "left")
+                  .groupBy("node").agg(*(F.sum(F.col("sign") * F.col(s)).alias(s) for s in SUMS),
+                                       F.count_if(F.col(SUMS[0]).isNull()).alias("n_missing"))
+                  .where("n_missing = 0").where(" OR ".join(f"{s} <> 0" for s in SUMS)))
     change = cut_lineage(
-        difference.groupBy("node", "path").agg(_digest("line", "n").alias("lines"))
-        .groupBy("node", F.pmod(F.xxhash64("path"), F.lit(PATH_GROUPS)).alias("part"))
-        .agg(_digest("path", "lines").alias("paths"))
-        .groupBy("node").agg(_digest("part", "paths").alias("change"))
-        .join(incomplete, "node", "left_anti")
+        difference.select("node", F.unhex(F.sha2(F.concat_ws(",", *SUMS), 256)).alias("change"))
         .join(graph.commits.select(F.col("commit_hash").alias("node"), "repo_id", "committed_at"), "node"),
         "commit-changes")
     same = (change.groupBy("change")

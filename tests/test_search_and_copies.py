@@ -71,3 +71,12 @@ def test_copied_commits_on_a_hand_made_history(spark):
                                      for c, p in parents.items()], SCHEMAS["file_changes"])
     got = {tuple(r) for r in copies.copied_commits(commits, changes, lines).collect()}
     assert got == {("2", 1, "2", 2), ("3", 1, "2", 2)}
+
+
+def test_versions_are_compared_by_sums_and_not_line_by_line(spark):
+    """Made-up versions: 1 and 2 hold the same lines in another order, 3 holds one of them twice."""
+    texts = {"1": ["a", "b", ""], "2": ["", "b", "a"], "3": ["a", "a", "b", ""]}
+    lines = spark.createDataFrame([(1, c, "f", i, t) for c, ts in texts.items()
+                                   for i, t in enumerate(ts, 1)] * 2, SCHEMAS["file_lines"])
+    sums = {r.commit_hash: tuple(r)[2:] for r in copies.line_sums(lines).collect()}
+    assert len(sums) == 3 and sums["1"] == sums["2"] != sums["3"]
