@@ -42,8 +42,8 @@ def changed_versions(changes: DataFrame, graph: CommitGraph) -> DataFrame:
     single = graph.commits.where(F.size("parent_hashes") < 2).select(F.col("commit_hash").alias("node"))
     after = history.where("present").join(single, "node", "left_semi").select(
         "node", F.lit(1).alias("sign"), F.col("node").alias("commit_hash"), "path")
-    parents = graph.edges.where("idx = 0").join(single, F.col("commit_hash") == F.col("node")).select(
-        "node", F.col("parent").alias("start"))
+    parents = graph.commits.where(F.size("parent_hashes") == 1).select(
+        F.col("commit_hash").alias("node"), F.col("parent_hashes")[0].alias("start"))
     asked = history.select("node", "path").join(parents, "node").select(
         F.struct("node", "path").alias("qid"), "start", "path")
     earlier = ChainIndex(graph).nearest_writer(asked, history.select("path", "node"))

@@ -31,7 +31,7 @@ def _sources(moves: DataFrame, writes: DataFrame, graph: CommitGraph) -> DataFra
     ``moves`` has qid, commit_hash and name (before the move), ``writes`` path, node and
     gives for every commit that gave a name or took it away.
     """
-    parent = graph.edges.where("idx = 0").select("commit_hash", F.col("parent").alias("start"))
+    parent = graph.parents.where("idx = 0").select("commit_hash", F.col("parent").alias("start"))
     asked = moves.join(parent, "commit_hash").select("qid", "start", F.col("name").alias("path"))
     chains = ChainIndex(graph)
     nearest = chains.nearest_writer(asked, writes.select("path", "node")).withColumnRenamed("writer", "node")

@@ -11,7 +11,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from commitlake.operators import chains as chains_module
-from commitlake.operators import generations
+from commitlake.operators import generations, trees
 from commitlake.operators.chains import ChainIndex
 from commitlake.operators.generations import generation_numbers, settle_slice
 from commitlake.operators.graph import CommitGraph
@@ -51,6 +51,34 @@ def test_depths_and_generations(graph):
     assert _names(graph.generations.collect(), "gen") == GENERATION
 
 
+@pytest.mark.parametrize("rows", [7, 50_000])
+def test_trees_across_slices_against_plain_search(spark, monkeypatch, rows):
+    """Made-up first parents: four trees with forks, and two circles with something above each."""
+    monkeypatch.setattr(trees, "SLICE_ROWS", rows)
+    rng = random.Random(3)
+    parent = {c: rng.randint(max(0, c - 9), c - 1) if c % 40 else -1 for c in range(160)}
+    parent |= {160: 210, 210: 160, 211: 210, 171: 211, 200: 201, 201: 202, 202: 200, 203: 201}
+    want, tips = {}, {}
+    for c in range(160):
+        line = [c]
+        while parent[line[-1]] >= 0:
+            line.append(parent[line[-1]])
+        want[c] = len(line), line[-1]
+        for above in line:
+            tips[above] = max(tips.get(above, (0, 0)), (len(line), c))
+    rows = [(c, -1) for c in parent] + [(c, p) for c, p in parent.items() if p >= 0]
+    found = trees.first_parent_trees(spark.createDataFrame(rows, "c long, p long")).collect()
+    assert len(found) == 160
+    assert {r.c: (r.depth, r.root, r.tip) for r in found} == {c: (*w, tips[c][1]) for c, w in want.items()}
+
+
+def test_chains_need_no_round_over_all_commits(graph):
+    """Depths and chains come from slices, so no jump levels are built for them."""
+    fresh = CommitGraph(graph.commits)
+    assert ChainIndex(fresh).places.count() == len(PARENTS)
+    assert "levels" not in vars(fresh)
+
+
 def test_rounds_over_all_commits_move_numbers_only(graph):
     chains = ChainIndex(graph)
     for table in [*graph.levels, chains.crossings, chains.links, chains.totals]:
